@@ -23,6 +23,7 @@ from capacity_engine.plans.common import (
     landed_snapshots,
     scored_instances,
 )
+from capacity_engine.plans.training import LANDED_MODELS_CTES
 from capacity_engine.session import read_table, scratch_path
 from capacity_engine.sources import decision_messages as dm
 from capacity_engine.sources import snapshots as snap
@@ -200,3 +201,141 @@ def flavor_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     topology = read_table(spark, base_dir, "topology").where(F.col("vnfs").isNotNull())
     snapshots = topology.select("message_id", F.col("timestamp").alias("ts_ms"), "vnfs")
     return act.flavor_actions(targets, snapshots)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB; tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+
+
+SNAPSHOT_FLATTEN_CTES = """
+snap AS (
+  SELECT message_id, timestamp AS ts_ms, vnfs FROM topology
+  WHERE timestamp IS NOT NULL AND vnfs IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY message_id) = 1
+),
+svc AS (SELECT message_id, ts_ms, unnest(vnfs) AS vnf FROM snap),
+comp AS (
+  SELECT message_id, ts_ms, vnf.id AS vnf_id, vnf.flavor AS flavor, vnf.flavors AS flavors,
+         vnf._links.scale_up.href AS scale_up, vnf._links.scale_down.href AS scale_down,
+         vnf._links.scale_to_flavor.href AS scale_to_flavor, unnest(vnf.vdus) AS vdu
+  FROM svc
+),
+inst AS (
+  SELECT message_id, ts_ms, vnf_id, vdu.id AS vdu_id, unnest(vdu.vnfcs) AS vnfc,
+         flavor, flavors, scale_up, scale_down, scale_to_flavor
+  FROM comp
+),
+flat AS (
+  SELECT message_id, ts_ms, vnf_id, vdu_id, vnfc.id AS vnfc_id, vnfc.cpu AS cpu, vnfc.memory AS memory,
+         flavor, flavors, scale_up, scale_down, scale_to_flavor
+  FROM inst
+),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY message_id, vnf_id, vdu_id) AS vnfc_count FROM flat
+)"""
+
+# Scored instance rows: predictions at the snapshot's UTC week cell and at
+# the cell 60 minutes later.
+SCORED_CTES = (
+    LANDED_MODELS_CTES
+    + ","
+    + SNAPSHOT_FLATTEN_CTES
+    + """,
+cal AS (
+  SELECT *,
+         (((ts_ms - (((ts_ms % 60000) + 60000) % 60000)) // 60000 + 5760) % 10080 + 10080) % 10080 AS w,
+         ((((ts_ms + 3600000) - ((((ts_ms + 3600000) % 60000) + 60000) % 60000)) // 60000 + 5760) % 10080 + 10080) % 10080 AS fw
+  FROM counted
+),
+scored AS (
+  SELECT c.*, mc.prediction AS predicted_cpu, mm.prediction AS predicted_memory, mv.prediction AS predicted_vnfcs
+  FROM cal c
+  LEFT JOIN models mc ON mc.vdu_id = c.vdu_id AND mc.target = 'cpu'
+       AND c.w // 1440 + 1 BETWEEN mc.dow_from AND mc.dow_to AND c.w % 1440 BETWEEN mc.minute_from AND mc.minute_to
+  LEFT JOIN models mm ON mm.vdu_id = c.vdu_id AND mm.target = 'memory'
+       AND c.w // 1440 + 1 BETWEEN mm.dow_from AND mm.dow_to AND c.w % 1440 BETWEEN mm.minute_from AND mm.minute_to
+  LEFT JOIN models mv ON mv.vdu_id = c.vdu_id AND mv.target = 'vnfcs'
+       AND c.fw // 1440 + 1 BETWEEN mv.dow_from AND mv.dow_to AND c.fw % 1440 BETWEEN mv.minute_from AND mv.minute_to
+),
+flags AS (
+  SELECT message_id, vnf_id,
+         bool_or(coalesce(cpu > predicted_cpu, false) OR coalesce(memory > predicted_memory, false)) AS reactive,
+         bool_or(coalesce(predicted_vnfcs > vnfc_count, false)) AS predictive,
+         bool_or(coalesce(vnfc_count > predicted_vnfcs, false)) AS down_any
+  FROM scored GROUP BY message_id, vnf_id
+),
+votes AS (
+  SELECT message_id, vnf_id, CASE WHEN reactive OR predictive THEN 'up' ELSE 'down' END AS scale_type
+  FROM flags WHERE reactive OR predictive OR down_any
+),
+links AS (
+  SELECT message_id, vnf.id AS vnf_id, min(vnf._links.scale_up.href) AS scale_up,
+         min(vnf._links.scale_down.href) AS scale_down
+  FROM svc GROUP BY ALL
+)"""
+)
+
+FLATTEN_TOPOLOGY_SQL = "WITH" + SNAPSHOT_FLATTEN_CTES + "\nSELECT * FROM flat"
+
+INSTANCE_COUNTS_SQL = (
+    "WITH" + SNAPSHOT_FLATTEN_CTES + "\nSELECT message_id, vnf_id, vdu_id, count(*) AS vnfc_count FROM flat GROUP BY ALL"
+)
+
+WITH_INSTANCE_COUNT_SQL = (
+    "WITH"
+    + SNAPSHOT_FLATTEN_CTES
+    + "\nSELECT message_id, ts_ms, vnf_id, vdu_id, vnfc_id, cpu, memory, vnfc_count FROM counted"
+)
+
+PREDICT_UTILIZATION_SQL = (
+    SCORED_CTES
+    + "\nSELECT message_id, vnf_id, vdu_id, vnfc_id, cpu, memory, vnfc_count, predicted_cpu, predicted_memory FROM scored"
+)
+
+PREDICT_CAPACITY_SQL = (
+    SCORED_CTES + "\nSELECT message_id, vnf_id, vdu_id, vnfc_id, vnfc_count, predicted_vnfcs FROM scored"
+)
+
+REACTIVE_UP_VNFS_SQL = SCORED_CTES + "\nSELECT message_id, vnf_id FROM flags WHERE reactive"
+
+PREDICTIVE_UP_VNFS_SQL = SCORED_CTES + "\nSELECT message_id, vnf_id FROM flags WHERE predictive"
+
+SCALE_UP_SET_SQL = SCORED_CTES + "\nSELECT message_id, vnf_id FROM flags WHERE reactive OR predictive"
+
+SCALE_DOWN_SET_SQL = (
+    SCORED_CTES + "\nSELECT message_id, vnf_id FROM flags WHERE down_any AND NOT (reactive OR predictive)"
+)
+
+VOTE_PER_VNF_SQL = SCORED_CTES + "\nSELECT message_id, vnf_id, scale_type FROM votes"
+
+ATTACH_DECISIONS_SQL = (
+    SCORED_CTES
+    + """
+SELECT s.message_id, s.vnf_id, s.vdu_id, s.vnfc_id, s.cpu, s.memory, s.vnfc_count,
+       s.predicted_cpu, s.predicted_memory, s.predicted_vnfcs, v.scale_type
+FROM scored s JOIN votes v USING (message_id, vnf_id)"""
+)
+
+BATCH_SCALING_DECISIONS_SQL = (
+    SCORED_CTES
+    + """
+SELECT v.message_id, v.vnf_id, v.scale_type, 'GET' AS method,
+       CASE WHEN v.scale_type = 'up' THEN l.scale_up ELSE l.scale_down END AS url
+FROM votes v LEFT JOIN links l USING (message_id, vnf_id)"""
+)
+
+VALID_SNAPSHOT_MESSAGES_SQL = """
+SELECT kafka_offset, value FROM snapshot_feed
+WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links')"""
+
+FLAVOR_ACTIONS_SQL = """
+WITH latest AS (
+  SELECT vnf_id, arg_max(target_flavor, (requested_ms, request_id)) AS target_flavor
+  FROM flavor_targets WHERE target_flavor IS NOT NULL GROUP BY vnf_id
+),
+svc AS (SELECT unnest(vnfs) AS vnf FROM topology WHERE vnfs IS NOT NULL),
+templates AS (SELECT vnf.id AS vnf_id, min(vnf._links.scale_to_flavor.href) AS template FROM svc GROUP BY ALL)
+SELECT l.vnf_id, l.target_flavor, 'GET' AS method, replace(t.template, '{flavor}', l.target_flavor) AS url
+FROM latest l LEFT JOIN templates t USING (vnf_id)"""
