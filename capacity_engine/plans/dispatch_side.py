@@ -11,17 +11,12 @@ from capacity_engine.operators import actions as act
 from capacity_engine.operators import topology as topo
 from capacity_engine.session import read_table, scratch_path
 from capacity_engine.sources import decision_messages as dm
-from capacity_engine.sources.dispatch import dispatch_once
+from capacity_engine.sources.dispatch import dispatch_once, dry_run_transport
 from capacity_engine.sources.topics import landed_messages
 
 FEED_ACTION_KEYS = ["kafka_offset", "vnfid"]
 
 
-def dry_run_transport(method: str, url: str, idempotency_key: str) -> tuple[int | None, str | None]:
-    """A transport that records each request without sending it."""
-    return None, "not sent: dry run"
-
-
 def resolve_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.resolve_actions(read_table(spark, base_dir, "decision_rows"))
 

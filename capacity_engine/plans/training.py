@@ -274,7 +274,8 @@ t{nxt} AS MATERIALIZED (
 ),"""
 
 
-def _tree_ctes(depth: int = DEFAULT_MAX_DEPTH) -> str:
+def tree_leaves_ctes(depth: int = DEFAULT_MAX_DEPTH) -> str:
+    """SQL CTEs from an ``examples`` CTE (vdu_id, target, dow, minute, label) to ``models`` leaves."""
     levels = "".join(_tree_level_ctes(k) for k in range(depth))
     last = depth
     leaves = "\n  UNION ALL\n  ".join(f"SELECT * FROM leaf{k}" for k in range(depth + 1))
@@ -312,7 +313,7 @@ models AS (
 
 
 # CTEs ending in ``models``: the leaves of every (vdu_id, target) tree of load_history.
-LANDED_MODELS_CTES = "WITH" + HISTORY_EXAMPLES_CTES + "," + _tree_ctes()
+LANDED_MODELS_CTES = "WITH" + HISTORY_EXAMPLES_CTES + "," + tree_leaves_ctes()
 
 FIT_VDU_MODELS_SQL = LANDED_MODELS_CTES + "\nSELECT * FROM models"
 
@@ -374,7 +375,7 @@ FIT_SINGLE_TREE_SQL = (
         "FROM timed_ok WHERE abs(memory) < 1e12", "FROM timed_ok WHERE abs(memory) < 1e12 AND FALSE"
     )
     + ","
-    + _tree_ctes()
+    + tree_leaves_ctes()
     + "\nSELECT dow_from, dow_to, minute_from, minute_to, prediction, rows FROM models"
 )
 
