@@ -59,35 +59,83 @@ def _object_ints(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _best_split(values: np.ndarray, n: np.ndarray, units: np.ndarray, total_n: int, total_units: int):
-    """Best threshold of one feature inside one node, or None.
-
-    Returns ``(score, v)`` where ``score`` is an exact ``Fraction``
-    proportional to ``(sl*n - s*nl)^2 / (nl*(n - nl))``. Scores are compared
-    exactly, so thresholds that split the node into the same two sides (even
-    with the sides swapped) tie, and the first maximum in increasing order of
-    ``v`` wins.
+def _segment_starts(*keys: np.ndarray) -> np.ndarray:
+    """Start positions of runs of equal keys in arrays already sorted by them."""
+    brk = np.zeros(keys[0].size, dtype=bool)
+    brk[0] = True
+    for k in keys:
+        brk[1:] |= k[1:] != k[:-1]
+    return np.flatnonzero(brk)
+
+
+def _exact_score(diff: int, nl: int, total: int) -> Fraction:
+    return Fraction(diff * diff, nl * (total - nl))
+
+
+def _level_best(node, values, n, units, node_n, node_units, n_nodes):
+    """Best threshold of one feature for every node of a level.
+
+    Returns arrays over nodes: ``approx`` score (-1 when the node has no
+    threshold), ``value``, ``diff`` and ``nl`` of the chosen threshold. Within
+    a node the first maximum in increasing order of the value wins; near-equal
+    float scores are settled exactly.
     """
-    order = np.argsort(values, kind="stable")
-    sorted_values = values[order]
-    starts = np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]])
-    if starts.size < 2:
-        return None
-    uniq = sorted_values[starts]
-    nl = np.cumsum(np.add.reduceat(n[order], starts))[:-1].astype(object)
-    sl = np.cumsum(np.add.reduceat(units[order], starts))[:-1]
-    diff = sl * total_n - nl * total_units
-    num = diff * diff
-    den = nl * (total_n - nl)
-    approx = num.astype(np.float64) / den.astype(np.float64)
-    top = approx.max()
-    best_i = None
-    best = None
-    for i in np.flatnonzero(approx >= top * (1.0 - 1e-9)).tolist():
-        cand = Fraction(int(num[i]), int(den[i]))
-        if best is None or cand > best:
-            best, best_i = cand, i
-    return best, int(uniq[best_i])
+    order = np.lexsort((values, node))
+    nd, vv = node[order], values[order]
+    starts = _segment_starts(nd, vv)
+    g_node, g_val = nd[starts], vv[starts]
+    c_n = np.cumsum(np.add.reduceat(n[order], starts))
+    c_u = np.cumsum(np.add.reduceat(units[order], starts))
+    node_start = _segment_starts(g_node)
+    first = np.zeros(g_node.size, dtype=np.int64)
+    first[node_start] = node_start
+    first = np.maximum.accumulate(first)
+    before = first - 1
+    has_before = before >= 0
+    base_n = np.where(has_before, c_n[np.maximum(before, 0)], 0)
+    nl = c_n - base_n
+    if c_u.dtype == object:
+        base_u = np.array([c_u[b] if b >= 0 else 0 for b in before.tolist()], dtype=object)
+    else:
+        base_u = np.where(has_before, c_u[np.maximum(before, 0)], 0)
+    sl = c_u - base_u
+    last = np.r_[g_node[1:] != g_node[:-1], True]
+    cand = ~last
+    cn, cv, cnl, csl = g_node[cand], g_val[cand], nl[cand], sl[cand]
+    out_approx = np.full(n_nodes, -1.0)
+    out_val = np.zeros(n_nodes, dtype=np.int64)
+    out_diff = np.zeros(n_nodes, dtype=object)
+    out_nl = np.zeros(n_nodes, dtype=np.int64)
+    if cn.size == 0:
+        return out_approx, out_val, out_diff, out_nl
+    tot_n = node_n[cn]
+    tot_u = node_units[cn]
+    diff = csl * tot_n - tot_u * cnl
+    diff_f = diff.astype(np.float64)
+    approx = diff_f * diff_f / (cnl.astype(np.float64) * (tot_n - cnl).astype(np.float64))
+    cstarts = _segment_starts(cn)
+    top = np.maximum.reduceat(approx, cstarts)
+    seg = np.repeat(np.arange(cstarts.size), np.diff(np.r_[cstarts, cn.size]))
+    near = approx >= top[seg] * (1.0 - 1e-9)
+    near_count = np.add.reduceat(near.astype(np.int64), cstarts)
+    # First near-maximal candidate of each node; exact comparison where several are near.
+    first_near = np.flatnonzero(near)
+    chosen = np.full(cstarts.size, -1, dtype=np.int64)
+    for i in first_near.tolist():
+        g = seg[i]
+        if chosen[g] < 0:
+            chosen[g] = i
+        elif near_count[g] > 1:
+            j = chosen[g]
+            total = int(tot_n[i])
+            if _exact_score(int(diff[i]), int(cnl[i]), total) > _exact_score(int(diff[j]), int(cnl[j]), total):
+                chosen[g] = i
+    nodes = cn[chosen]
+    out_approx[nodes] = approx[chosen]
+    out_val[nodes] = cv[chosen]
+    out_diff[nodes] = [int(x) for x in diff[chosen].tolist()]
+    out_nl[nodes] = cnl[chosen]
+    return out_approx, out_val, out_diff, out_nl
 
 
 def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.DataFrame:
@@ -95,7 +143,8 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
 
     ``cells`` holds columns ``dow, minute, n, label_units, label_min,
     label_max`` with one row per populated cell; ``label_units`` is the sum
-    of the cell's labels in micro-units.
+    of the cell's labels in micro-units. All nodes of a depth are processed
+    together with array operations.
     """
     if cells.empty:
         return pd.DataFrame(columns=LEAF_COLUMNS)
@@ -104,39 +153,82 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
         cells["minute"].to_numpy(dtype=np.int64),
     )
     n = cells["n"].to_numpy(dtype=np.int64)
-    units = _object_ints(cells["label_units"].to_numpy(dtype=np.int64))
+    raw_units = cells["label_units"].to_numpy(dtype=np.int64)
+    # 64-bit arithmetic is exact while |sl*n - s*nl| <= 2 * n^2 * max|units| fits;
+    # otherwise Python integers carry the sums.
+    bound = 2.0 * float(n.sum()) ** 2 * float(np.abs(raw_units).max(initial=0)) + 1.0
+    units = raw_units if bound < 2.0**62 else _object_ints(raw_units)
     lo = cells["label_min"].to_numpy(dtype=np.float64)
     hi = cells["label_max"].to_numpy(dtype=np.float64)
     distinct = tuple(np.unique(f) for f in feats)
 
     leaves: list[tuple] = []
-    # Work list of (cell indices, [dow_from, dow_to, minute_from, minute_to], depth).
-    frontier = [(np.arange(n.size), [DOW_RANGE[0], DOW_RANGE[1], MINUTE_RANGE[0], MINUTE_RANGE[1]], 0)]
-    while frontier:
-        idx, box, depth = frontier.pop()
-        total_n = int(n[idx].sum())
-        total_units = int(units[idx].sum())
-        best = None
-        if depth < max_depth and lo[idx].min() != hi[idx].max():
-            for f in (0, 1):
-                cand = _best_split(feats[f][idx], n[idx], units[idx], total_n, total_units)
-                if cand is not None and cand[0] > 0 and (best is None or cand[0] > best[0]):
-                    best = (cand[0], f, cand[1])
-        if best is None:
-            mean = float(Fraction(total_units, total_n * LABEL_UNITS_PER_ONE))
-            leaves.append((*box, mean, total_n))
-            continue
-        _, f, v = best
-        values = distinct[f]
-        nxt = int(values[np.searchsorted(values, v, side="right")])
-        bound = (v + nxt) // 2
-        go_left = feats[f][idx] <= v
-        left_box = list(box)
-        right_box = list(box)
-        left_box[2 * f + 1] = bound
-        right_box[2 * f] = bound + 1
-        frontier.append((idx[~go_left], right_box, depth + 1))
-        frontier.append((idx[go_left], left_box, depth + 1))
+    boxes = np.array([[DOW_RANGE[0], DOW_RANGE[1], MINUTE_RANGE[0], MINUTE_RANGE[1]]], dtype=np.int64)
+    active = np.arange(n.size)
+    node = np.zeros(n.size, dtype=np.int64)
+    for depth in range(max_depth + 1):
+        k = boxes.shape[0]
+        if k == 0:
+            break
+        nd = node[active]
+        node_n = np.zeros(k, dtype=np.int64)
+        np.add.at(node_n, nd, n[active])
+        node_units = np.zeros(k, dtype=units.dtype)
+        np.add.at(node_units, nd, units[active])
+        node_lo = np.full(k, np.inf)
+        np.minimum.at(node_lo, nd, lo[active])
+        node_hi = np.full(k, -np.inf)
+        np.maximum.at(node_hi, nd, hi[active])
+        splittable = (node_lo != node_hi) if depth < max_depth else np.zeros(k, dtype=bool)
+        best_f = np.full(k, -1, dtype=np.int64)
+        best_v = np.zeros(k, dtype=np.int64)
+        if splittable.any():
+            keep = splittable[nd]
+            cells_in = active[keep]
+            per_f = [
+                _level_best(node[cells_in], feats[f][cells_in], n[cells_in], units[cells_in], node_n, node_units, k)
+                for f in (0, 1)
+            ]
+            (a0, v0, d0, l0), (a1, v1, d1, l1) = per_f
+            for j in np.flatnonzero(splittable).tolist():
+                choice = -1
+                if a0[j] > 0:
+                    choice = 0
+                if a1[j] > 0:
+                    if choice < 0:
+                        choice = 1
+                    elif a1[j] > a0[j] * (1.0 + 1e-9):
+                        choice = 1
+                    elif a1[j] >= a0[j] * (1.0 - 1e-9):
+                        total = int(node_n[j])
+                        if _exact_score(int(d1[j]), int(l1[j]), total) > _exact_score(int(d0[j]), int(l0[j]), total):
+                            choice = 1
+                if choice >= 0:
+                    best_f[j] = choice
+                    best_v[j] = (v0 if choice == 0 else v1)[j]
+        split = best_f >= 0
+        for j in np.flatnonzero(~split).tolist():
+            mean = float(Fraction(int(node_units[j]), int(node_n[j]) * LABEL_UNITS_PER_ONE))
+            leaves.append((*boxes[j].tolist(), mean, int(node_n[j])))
+        if not split.any():
+            break
+        split_ids = np.flatnonzero(split)
+        rank = np.full(k, -1, dtype=np.int64)
+        rank[split_ids] = np.arange(split_ids.size)
+        new_boxes = np.repeat(boxes[split_ids], 2, axis=0)
+        for r, j in enumerate(split_ids.tolist()):
+            f, v = int(best_f[j]), int(best_v[j])
+            values = distinct[f]
+            bound_v = (v + int(values[np.searchsorted(values, v, side="right")])) // 2
+            new_boxes[2 * r, 2 * f + 1] = bound_v
+            new_boxes[2 * r + 1, 2 * f] = bound_v + 1
+        moving = active[split[node[active]]]
+        parent = node[moving]
+        f_cell = best_f[parent]
+        value = np.where(f_cell == 0, feats[0][moving], feats[1][moving])
+        node[moving] = 2 * rank[parent] + (value > best_v[parent])
+        active = moving
+        boxes = new_boxes
     out = pd.DataFrame(leaves, columns=LEAF_COLUMNS)
     return out.astype(
         {
