@@ -173,11 +173,15 @@ def fit_models(cells: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, partitions:
     """Fit one tree per (vdu_id, target) from its cells; one output row per leaf.
 
     Cells are hash-partitioned by series into a fixed number of partitions
-    (the session's shuffle partitions by default) so the fits run in
-    parallel; adaptive execution would otherwise pack the small cell table
-    into a single Python task.
+    (four per core, at least the session's shuffle partitions) so the fits
+    run in parallel and a few large series do not share one task; adaptive
+    execution would otherwise pack the small cell table into a single task.
     """
-    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = cells.sparkSession
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        4 * spark.sparkContext.defaultParallelism,
+    )
     return (
         cells.repartition(n, "vdu_id", "target")
         .groupBy("vdu_id", "target")

@@ -97,31 +97,48 @@ def distinct_vdus(df: DataFrame, col: str = "vdu_id") -> DataFrame:
     return df.select(F.col(col).alias("vdu_id")).distinct()
 
 
-def component_rows(snapshots: DataFrame) -> DataFrame:
+def component_rows(snapshots: DataFrame, with_links: bool = False) -> DataFrame:
     """One compact row per component element of each service element.
 
     Carries what the vote needs without the instances: instance elements in
     the listing (``n``), and the highest CPU and memory among them (nulls
     skipped). Positions identify the element for redelivery removal.
+
+    With ``with_links`` every service listing yields at least one row and all
+    rows carry the listing's up and down links; rows that are not a component
+    with instances have a null ``n``.
     """
+    explode = F.posexplode_outer if with_links else F.posexplode
+    links = (
+        [
+            F.col("vnf._links.scale_up.href").alias("scale_up"),
+            F.col("vnf._links.scale_down.href").alias("scale_down"),
+        ]
+        if with_links
+        else []
+    )
     vdus = _vnf_rows(snapshots).select(
         "message_id",
         "ts_ms",
         "vnf_pos",
         F.col("vnf.id").alias("vnf_id"),
-        F.posexplode("vnf.vdus").alias("vdu_pos", "vdu"),
+        *links,
+        explode("vnf.vdus").alias("vdu_pos", "vdu"),
     )
-    return vdus.select(
+    size = F.size("vdu.vnfcs")
+    rows = vdus.select(
         "message_id",
         "ts_ms",
         "vnf_pos",
         "vdu_pos",
         "vnf_id",
         F.col("vdu.id").alias("vdu_id"),
-        F.size("vdu.vnfcs").alias("n"),
+        F.when(size > 0, size).alias("n"),
         F.array_max(F.transform("vdu.vnfcs", lambda x: x["cpu"])).alias("max_cpu"),
         F.array_max(F.transform("vdu.vnfcs", lambda x: x["memory"])).alias("max_memory"),
-    ).where(F.col("n") > 0)
+        *[c for c in ("scale_up", "scale_down") if with_links],
+    )
+    return rows if with_links else rows.where(F.col("n").isNotNull())
 
 
 def service_links(snapshots: DataFrame) -> DataFrame:

@@ -88,19 +88,28 @@ def attach_decisions(scored: DataFrame, decisions: DataFrame, by: Sequence[str]
     return scored.join(decisions, list(by), "inner")
 
 
-def component_scores(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
+def component_scores(snapshots: DataFrame, grid: DataFrame, with_links: bool = False) -> DataFrame:
     """Per (message_id, vnf_id, vdu_id): instance count, highest readings and predictions.
 
     The compact component rows are hash-partitioned by message once; removing
-    redelivered copies and counting per component both reuse that partitioning.
+    redelivered copies, counting per component and the later per-service vote
+    all reuse that partitioning. With ``with_links`` the rows also carry the
+    smallest up and down links of the service's listings, and listings without
+    components appear with a null count (they never vote).
     """
-    comp = component_rows(snapshots).repartition("message_id")
+    comp = component_rows(snapshots, with_links).repartition("message_id")
     unique = comp.dropDuplicates(["message_id", "vnf_pos", "vdu_pos"])
+    links = (
+        [F.min("scale_up").alias("scale_up"), F.min("scale_down").alias("scale_down")]
+        if with_links
+        else []
+    )
     per_component = unique.groupBy("message_id", "vnf_id", "vdu_id").agg(
         F.max("ts_ms").alias("ts_ms"),
         F.sum("n").cast("bigint").alias("vnfc_count"),
         F.max("max_cpu").alias("max_cpu"),
         F.max("max_memory").alias("max_memory"),
+        *links,
     )
     return score_rows(per_component, grid)
 
@@ -109,12 +118,16 @@ def vote_components(component_scored: DataFrame, by: Sequence[str] = DEFAULT_VOT
     """Decision flags per key from component rows (see :func:`component_scores`).
 
     Output: ``by`` plus ``reactive_up``, ``predictive_up``, ``down`` (down
-    already excludes up keys) and ``scale_type`` (null when no decision).
+    already excludes up keys) and ``scale_type`` (null when no decision), and
+    the smallest ``scale_up`` and ``scale_down`` links when the rows carry them.
     """
+    has_links = "scale_up" in component_scored.columns
+    links = [F.min("scale_up").alias("scale_up"), F.min("scale_down").alias("scale_down")] if has_links else []
     flags = component_scored.groupBy(*by).agg(
         F.bool_or(reactive_condition("max_cpu", "max_memory")).alias("reactive_up"),
         F.bool_or(predictive_condition()).alias("predictive_up"),
         F.bool_or(down_condition()).alias("_down_any"),
+        *links,
     )
     up = F.col("reactive_up") | F.col("predictive_up")
     return flags.select(
@@ -123,4 +136,5 @@ def vote_components(component_scored: DataFrame, by: Sequence[str] = DEFAULT_VOT
         "predictive_up",
         (F.col("_down_any") & ~up).alias("down"),
         F.when(up, F.lit("up")).when(F.col("_down_any"), F.lit("down")).alias("scale_type"),
+        *[c for c in ("scale_up", "scale_down") if has_links],
     )

@@ -39,7 +39,7 @@ class ModelSet:
 
 def model_set(leaves: DataFrame) -> ModelSet:
     """Materialize fitted leaves and count their components (a single scalar)."""
-    stored = materialize(leaves)
+    stored = materialize(leaves, "models")
     components = stored.select("vdu_id").distinct().count()
     return ModelSet(stored, components)
 

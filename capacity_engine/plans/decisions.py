@@ -39,19 +39,14 @@ def decide(snapshots: DataFrame, models: ModelSet, horizon_minutes: int = DEFAUL
     """Vote flags and actions per (message_id, vnf_id) for a set of snapshots.
 
     Works from one compact row per component: instance count, highest CPU and
-    memory and the three predictions. Output: message_id, vnf_id,
+    memory, the service's links and the three predictions. The rows are
+    partitioned by message once, and the vote and the links reuse it. Output: message_id, vnf_id,
     reactive_up, predictive_up, down, scale_type, method, url; only decided
     services appear.
     """
-    comp = vt.component_scores(snapshots, models.grid(horizon_minutes))
+    comp = vt.component_scores(snapshots, models.grid(horizon_minutes), with_links=True)
     flags = vt.vote_components(comp).where(F.col("scale_type").isNotNull())
-    links = (
-        topo.service_links(snapshots)
-        .groupBy(*VOTE_KEYS)
-        .agg(F.min("scale_up").alias("scale_up"), F.min("scale_down").alias("scale_down"))
-    )
-    joined = flags.join(links, VOTE_KEYS, "left")
-    return joined.select(
+    return flags.select(
         *VOTE_KEYS,
         "reactive_up",
         "predictive_up",

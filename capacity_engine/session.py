@@ -74,12 +74,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Cut lineage by writing a parquet table under the shared checkpoint folder.
 
-    Used for small derived tables (models, grids) that several later stages
-    read, so that they are computed once and their size is known to the
-    planner when it chooses join strategies.
+    Used for derived tables (models) that several later stages read: they are
+    computed once, survive the loss of executors, and the planner knows their
+    size from the files when it chooses join strategies.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
