@@ -36,6 +36,11 @@ SUMMARY_COLUMNS = ["received", "valid", "reactive_up", "predictive_up", "down"]
 
 
 def decide(snapshots: DataFrame, models: ModelSet, horizon_minutes: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+    """Decisions for a set of snapshots against a model set (see :func:`decide_on_grid`)."""
+    return decide_on_grid(snapshots, models.grid(horizon_minutes))
+
+
+def decide_on_grid(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
     """Vote flags and actions per (message_id, vnf_id) for a set of snapshots.
 
     Works from one compact row per component: instance count, highest CPU and
@@ -44,7 +49,7 @@ def decide(snapshots: DataFrame, models: ModelSet, horizon_minutes: int = DEFAUL
     reactive_up, predictive_up, down, scale_type, method, url; only decided
     services appear.
     """
-    comp = vt.component_scores(snapshots, models.grid(horizon_minutes), with_links=True)
+    comp = vt.component_scores(snapshots, grid, with_links=True)
     flags = vt.vote_components(comp).where(F.col("scale_type").isNotNull())
     return flags.select(
         *VOTE_KEYS,
@@ -179,7 +184,7 @@ def summarize_batch(feed: DataFrame, models: ModelSet, horizon_minutes: int = DE
         F.count(F.lit(1)).alias("received"),
         F.count_if(snap.is_valid_message(F.col("value"))).alias("valid"),
     ).select("received", "valid", zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
-    snapshots = snap.parse_snapshot_messages(feed)
+    snapshots = snap.snapshots_for_decision(feed)
     comp = vt.component_scores(snapshots, models.grid(horizon_minutes))
     flags = vt.vote_components(comp).agg(
         F.count_if("reactive_up").alias("reactive_up"),

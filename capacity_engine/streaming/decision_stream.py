@@ -27,8 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES, ModelSet, stored_model_set
-from capacity_engine.plans.decisions import ACTION_COLUMNS, decide
+from pyspark import StorageLevel
+from pyspark.sql import Observation
+
+from capacity_engine.operators.models import scoring_grid
+from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES
+from capacity_engine.plans.decisions import ACTION_COLUMNS, decide_on_grid
 from capacity_engine.sources import snapshots as snap
 from capacity_engine.sources.dispatch import dispatch_once
 
@@ -37,7 +41,12 @@ SUMMARY_COLUMNS = ["received", "valid", "reactive_up", "predictive_up", "down"]
 
 
 class DecisionBatchWriter:
-    """``foreachBatch`` handler: decide one micro-batch and write its outputs."""
+    """``foreachBatch`` handler: decide one micro-batch and write its outputs.
+
+    The scoring grid is built once per stream from the frozen models and kept
+    in memory hash-partitioned on its join key (vdu_id, week index), so a
+    micro-batch shuffles only its own component rows to score them.
+    """
 
     def __init__(
         self,
@@ -50,72 +59,67 @@ class DecisionBatchWriter:
         self.out_dir = out_dir.rstrip("/")
         self.horizon_minutes = horizon_minutes
         self.transport = transport
-        self._models: ModelSet | None = None
-
-    def models(self, spark: SparkSession) -> ModelSet:
-        if self._models is None:
-            self._models = stored_model_set(spark, self.models_path)
-        return self._models
+        self._grid: DataFrame | None = None
+
+    def grid(self, spark: SparkSession) -> DataFrame:
+        if self._grid is None:
+            leaves = spark.read.parquet(self.models_path)
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            grid = (
+                scoring_grid(leaves, self.horizon_minutes)
+                .repartition(n, "vdu_id", "w")
+                .sortWithinPartitions("vdu_id", "w")
+            )
+            self._grid = grid.persist(StorageLevel.MEMORY_AND_DISK)
+            self._grid.count()
+        return self._grid
 
     def _part(self, name: str, batch_id: int) -> str:
         return f"{self.out_dir}/{name}/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Three jobs per batch: valid offsets (counting as it writes), actions, summary."""
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            counts = batch.agg(
-                F.count(F.lit(1)).alias("received"),
-                F.count_if(snap.is_valid_message(F.col("value"))).alias("valid_rows"),
-            ).first()
-            received, valid_rows = int(counts["received"]), int(counts["valid_rows"])
+            seen = Observation(f"received-{batch_id}")
+            kept = Observation(f"valid-{batch_id}")
+            offsets = (
+                snap.valid_messages(batch.observe(seen, F.count(F.lit(1)).alias("received")))
+                .select("kafka_partition", "kafka_offset")
+                .distinct()
+                .observe(kept, F.count(F.lit(1)).alias("valid"))
+            )
+            offsets.coalesce(1).write.mode("overwrite").parquet(self._part("offsets", batch_id))
+            received = int(seen.get.get("received") or 0)
+            valid_count = int(kept.get.get("valid") or 0)
             if received == 0:
                 return
-            zero = {"valid": 0, "reactive_up": 0, "predictive_up": 0, "down": 0}
-            if valid_rows > 0:
-                self._decide(spark, batch, batch_id)
-                summary = self._batch_summary(spark, batch_id, received)
-            else:
-                summary = spark.createDataFrame(
-                    [(received, *zero.values())], ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS)
-                )
-            summary.write.mode("overwrite").parquet(self._part("summary", batch_id))
+            flags = {"reactive_up": 0, "predictive_up": 0, "down": 0}
+            if valid_count > 0:
+                flags = self._decide(spark, batch, batch_id)
+            row = (received, valid_count, flags["reactive_up"], flags["predictive_up"], flags["down"])
+            summary = spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
+            summary.coalesce(1).write.mode("overwrite").parquet(self._part("summary", batch_id))
         finally:
             batch.unpersist()
 
-    def _decide(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        valid = snap.valid_messages(batch).select("kafka_partition", "kafka_offset").distinct()
-        valid.write.mode("overwrite").parquet(self._part("offsets", batch_id))
-        snapshots = snap.parse_snapshot_messages(batch)
-        decided = decide(snapshots, self.models(spark), self.horizon_minutes)
+    def _decide(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> dict[str, int]:
+        snapshots = snap.snapshots_for_decision(batch)
+        obs = Observation(f"decisions-{batch_id}")
+        decided = decide_on_grid(snapshots, self.grid(spark)).observe(
+            obs,
+            F.count_if("reactive_up").alias("reactive_up"),
+            F.count_if("predictive_up").alias("predictive_up"),
+            F.count_if("down").alias("down"),
+        )
         decided.write.mode("overwrite").parquet(self._part("actions", batch_id))
         if self.transport is not None:
             written = spark.read.parquet(self._part("actions", batch_id))
             dispatch_once(
                 spark, written, self.transport, ["message_id", "vnf_id"], f"{self.out_dir}/outcomes"
             )
-
-    def _batch_summary(self, spark: SparkSession, batch_id: int, received: int) -> DataFrame:
-        zero = F.lit(0).cast("bigint")
-        valid = (
-            spark.read.parquet(self._part("offsets", batch_id))
-            .agg(F.count(F.lit(1)).alias("valid"))
-            .select("valid", zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
-        )
-        flags = (
-            spark.read.parquet(self._part("actions", batch_id))
-            .agg(
-                F.count_if("reactive_up").alias("reactive_up"),
-                F.count_if("predictive_up").alias("predictive_up"),
-                F.count_if("down").alias("down"),
-            )
-            .select(zero.alias("valid"), "reactive_up", "predictive_up", "down")
-        )
-        # Two one-row partial results folded into one row by one aggregation.
-        return valid.unionByName(flags).agg(
-            F.lit(received).cast("bigint").alias("received"),
-            *[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS[1:]],
-        )
+        return {k: int(v or 0) for k, v in obs.get.items()}
 
 
 def start_decisions(
