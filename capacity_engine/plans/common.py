@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from capacity_engine.operators import models as mdl
 from capacity_engine.operators import scoring
 from capacity_engine.operators import topology as topo
-from capacity_engine.session import materialize, read_table
+from capacity_engine.session import materialize, read_table, spread
 
 DEFAULT_HORIZON_MINUTES = 60
 
 
 def landed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed history from the ``load_history`` table of a folder of tables."""
-    return mdl.history_from_landed(read_table(spark, base_dir, "load_history"))
+    return mdl.history_from_landed(spread(read_table(spark, base_dir, "load_history")))
 
 
 def landed_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

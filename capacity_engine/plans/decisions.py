@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from capacity_engine.operators import actions as act
 from capacity_engine.operators import topology as topo
 from capacity_engine.operators import vote as vt
+from capacity_engine.operators.models import fit_history_models
 from capacity_engine.plans.common import (
     DEFAULT_HORIZON_MINUTES,
     ModelSet,
@@ -22,6 +23,7 @@ from capacity_engine.plans.common import (
     landed_history,
     landed_snapshots,
     scored_instances,
+    stored_model_set,
 )
 from capacity_engine.plans.training import LANDED_MODELS_CTES
 from capacity_engine.session import read_table, scratch_path
@@ -77,8 +79,8 @@ def batch_scaling_decisions(
     action. Returns the written actions.
     """
     out = output_dir or scratch_path(spark, "batch-decisions")
-    models = history_models(landed_history(spark, base_dir))
-    models.leaves.write.mode("overwrite").parquet(f"{out}/models")
+    fit_history_models(landed_history(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/models")
+    models = stored_model_set(spark, f"{out}/models")
     decided = decide(landed_snapshots(spark, base_dir), models, horizon_minutes)
     decided.select(*ACTION_COLUMNS).write.mode("overwrite").parquet(f"{out}/actions")
     actions = spark.read.parquet(f"{out}/actions")

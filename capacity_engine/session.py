@@ -45,6 +45,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan yields fewer partitions.
+
+    A large input spans many files and row groups and is already split; a
+    table stored as one row group is read by one task, and row-level work
+    (JSON parsing, exploding, partial aggregation) would then run on one core.
+    Only in that case the rows are redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
