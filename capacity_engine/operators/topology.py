@@ -57,7 +57,9 @@ def flatten_topology(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
         F.posexplode("vdu.vnfcs").alias("vnfc_pos", "vnfc"),
     )
     if dedupe:
-        rows = rows.dropDuplicates(["message_id", "vnf_pos", "vdu_pos", "vnfc_pos"])
+        # Partitioning by message lets the per-component counts, windows and
+        # per-service votes that follow reuse this one shuffle.
+        rows = rows.repartition("message_id").dropDuplicates(["message_id", "vnf_pos", "vdu_pos", "vnfc_pos"])
     return rows.select(
         "message_id",
         "ts_ms",
@@ -163,6 +165,8 @@ def nest_topology(decided: DataFrame, by: Sequence[str] = ("message_id", "vnfid"
     distributed aggregations: no rows are collected to the driver.
     """
     by = list(by)
+    # Both aggregation levels below are keyed by ``by`` first, so one shuffle serves both.
+    decided = decided.repartition(*by)
     cols = [c for c in decided.columns if c not in by]
     order_cols = ["vduid", "vnfcid"] + [c for c in cols if c not in ("vduid", "vnfcid")]
     # A struct compares field by field with nulls first, giving a repeatable "first".
