@@ -43,15 +43,25 @@ def week_index(ts_ms: Column | str) -> Column:
     ).cast("int")
 
 
-def day_of_week(ts_ms: Column | str) -> Column:
-    """UTC day of week, Sunday 1 to Saturday 7."""
-    day = floor_div(ts_ms, MS_PER_DAY)
+def local_ms(ts_ms: Column | str, tz: str = "UTC") -> Column:
+    """The instant shifted by the zone's offset, so UTC arithmetic gives its wall clock.
+
+    Independent of the session time zone; the identity for UTC.
+    """
+    if tz.upper() == "UTC":
+        return _col(ts_ms)
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ts_ms)), tz))
+
+
+def day_of_week(ts_ms: Column | str, tz: str = "UTC") -> Column:
+    """Day of week, Sunday 1 to Saturday 7, in UTC unless another zone is named."""
+    day = floor_div(local_ms(ts_ms, tz), MS_PER_DAY)
     return (F.pmod(day + F.lit(EPOCH_DAY_OFFSET), F.lit(7)) + F.lit(1)).cast("int")
 
 
-def minute_of_day(ts_ms: Column | str) -> Column:
-    """UTC minute of the day, 0 to 1439."""
-    return (F.pmod(_col(ts_ms), F.lit(MS_PER_DAY)) / F.lit(MS_PER_MINUTE)).cast("int")
+def minute_of_day(ts_ms: Column | str, tz: str = "UTC") -> Column:
+    """Minute of the day, 0 to 1439, in UTC unless another zone is named."""
+    return (F.pmod(local_ms(ts_ms, tz), F.lit(MS_PER_DAY)) / F.lit(MS_PER_MINUTE)).cast("int")
 
 
 def hour_of_day(ts_ms: Column | str) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capacity_engine.operators import models as mdl
 from capacity_engine.operators import scoring
@@ -58,11 +57,3 @@ def scored_instances(snapshots: DataFrame, models: ModelSet, horizon_minutes: in
     """Flattened instances with their component count and all three predictions."""
     inst = topo.with_instance_count(topo.flatten_topology(snapshots))
     return scoring.score_rows(inst, models.grid(horizon_minutes))
-
-
-def drop_time(df: DataFrame) -> DataFrame:
-    return df.drop("ts_ms")
-
-
-def select_cols(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

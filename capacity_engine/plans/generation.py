@@ -84,12 +84,17 @@ def square_history(spark: SparkSession, catalog: DataFrame) -> DataFrame:
     return _records(with_load)
 
 
-def _write_records(records: DataFrame, path: str) -> None:
-    """Write records as JSON lines; overwriting the job's own folder keeps reruns idempotent."""
+def _write_records(records: DataFrame, path: str, start_ms: int) -> None:
+    """Add the generated week to a JSON-lines history folder.
+
+    Each generated week lands in its own subfolder named by its start, which
+    is replaced on a rerun: other weeks in the folder are kept and a rerun
+    does not duplicate records.
+    """
     hist = records.select(
         F.col("vdu").alias("vdu_id"), "ts_ms", "vnfcs", "cpu", "memory", "metric"
     )
-    sinks.write_history_json(hist, path, mode="overwrite")
+    sinks.write_history_json(hist, f"{path.rstrip('/')}/week_start_ms={start_ms}", mode="overwrite")
 
 
 def generate_cyclic_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,7 +103,7 @@ def generate_cyclic_history(spark: SparkSession, base_dir: str, output_dir: str
     records = cyclic_history(
         spark, read_table(spark, base_dir, "vdu_catalog"), read_table(spark, base_dir, "load_profile")
     )
-    _write_records(records, out)
+    _write_records(records, out, gen.DEFAULT_WEEK_START_MS)
     return records.select(*RECORD_COLUMNS)
 
 
@@ -106,7 +111,7 @@ def generate_square_history(spark: SparkSession, base_dir: str, output_dir: str
     """Whole square-wave history job: generate, write JSON-lines training records, return the rows."""
     out = output_dir or scratch_path(spark, "square-history")
     records = square_history(spark, read_table(spark, base_dir, "vdu_catalog"))
-    _write_records(records, out)
+    _write_records(records, out, gen.DEFAULT_WEEK_START_MS)
     return records.select(*RECORD_COLUMNS)
 
 

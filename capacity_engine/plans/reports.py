@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capacity_engine.operators import quality as q
 from capacity_engine.operators import topology as topo

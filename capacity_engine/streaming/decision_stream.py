@@ -202,3 +202,36 @@ def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         both = both.unionByName(p)
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
+
+
+def train_and_stream(
+    history: DataFrame,
+    messages: DataFrame,
+    out_dir: str,
+    horizon_minutes: int = DEFAULT_HORIZON_MINUTES,
+    trigger_ms: int = DEFAULT_TRIGGER_MS,
+    available_now: bool = False,
+    transport: Callable | None = None,
+) -> StreamingQuery | None:
+    """Train once, write the models, then start the decision stream with them frozen.
+
+    ``history`` has ``vdu_id, ts_ms, vnfcs, cpu, memory``. Returns None and
+    starts nothing when the history holds no usable record. A restart with
+    the same ``out_dir`` keeps the written models and the checkpoint.
+    """
+    from capacity_engine.operators.models import fit_history_models
+
+    spark = history.sparkSession
+    usable = history.where(F.col("vdu_id").isNotNull() & F.col("ts_ms").isNotNull())
+    if usable.isEmpty():
+        return None
+    models_path = f"{out_dir.rstrip('/')}/models"
+    try:
+        spark.read.parquet(models_path).schema
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        fit_history_models(usable).write.parquet(models_path)
+    return start_decisions(
+        messages, models_path, out_dir, horizon_minutes, trigger_ms, available_now, transport
+    )

@@ -23,6 +23,7 @@ from capacity_engine.streaming.decision_stream import (
     start_decisions,
     stream_actions,
     stream_summary,
+    train_and_stream,
 )
 
 DEFAULT_STAGE_FILES = 4
@@ -79,12 +80,16 @@ def train_then_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Nothing starts when the training topic yields no usable record.
     """
-    history = topic_history(spark, base_dir)
-    if history.isEmpty():
+    out = scratch_path(spark, "train-then-stream")
+    feed = stage_topic(spark, base_dir, "snapshot_feed", f"{out}/feed")
+    query = train_and_stream(
+        topic_history(spark, base_dir), read_landed_stream(spark, feed, 1), out, available_now=True
+    )
+    if query is None:
         return spark.createDataFrame(
             [], "message_id string, vnf_id string, scale_type string, method string, url string"
         )
-    out = _stream_with_models(spark, base_dir, mdl.fit_history_models(history), "train-then-stream")
+    query.awaitTermination()
     return stream_actions(spark, out).select("message_id", "vnf_id", "scale_type", "method", "url")
 
 

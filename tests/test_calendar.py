@@ -76,3 +76,24 @@ def test_sql_functions_have_no_python_in_the_plan(spark, times):
     times.createOrReplaceTempView("calendar_vectors")
     plan = spark.sql("SELECT ts2Day(ts_ms) FROM calendar_vectors")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_other_time_zone(spark):
+    # 1445097660000 is Saturday 16:01 UTC and Sunday 00:01 at UTC+8.
+    df = spark.createDataFrame([(1445097660000,)], "ts_ms bigint")
+    r = df.select(
+        cal.day_of_week("ts_ms", "Asia/Shanghai").alias("d"), cal.minute_of_day("ts_ms", "Asia/Shanghai").alias("m")
+    ).first()
+    assert (r.d, r.m) == (1, 1)
+
+
+def test_other_time_zone_ignores_session_zone(spark):
+    df = spark.createDataFrame([(1445097660000,)], "ts_ms bigint")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = df.select(
+            cal.day_of_week("ts_ms", "Asia/Shanghai").alias("d"), cal.minute_of_day("ts_ms", "Asia/Shanghai").alias("m")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (r.d, r.m) == (1, 1)

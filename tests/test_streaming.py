@@ -32,7 +32,7 @@ def _stage_in_parts(spark, base, folder, parts=3):
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def _batch_reference(spark, base):
+def _batch_decisions(spark, base):
     feed = landed_messages(read_table(spark, base, "snapshot_feed"))
     models = history_models(landed_history(spark, base))
     return decide(parse_snapshot_messages(feed), models, DEFAULT_HORIZON_MINUTES)
@@ -59,7 +59,7 @@ def test_replay_with_restart_equals_batch(spark, sf001):
     q2.awaitTermination()
     streamed = stream_actions(spark, out)
     assert first <= streamed.count()
-    assert _rows(streamed) == _rows(_batch_reference(spark, sf001))
+    assert _rows(streamed) == _rows(_batch_decisions(spark, sf001))
     batches = spark.read.parquet(f"{out}/summary").select("batch_id").distinct().count()
     assert batches >= 2
     summary = stream_summary(spark, out).first()
