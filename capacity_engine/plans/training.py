@@ -380,3 +380,37 @@ FIT_SINGLE_TREE_SQL = (
 )
 
 READ_TRAINING_TOPIC_SQL = "SELECT kafka_partition, kafka_offset, value FROM train_feed"
+
+# Fit on examples before the split, score examples in [split, end) through the
+# leaf ranges, and compare with the training mean.
+FORECAST_BACKTEST_SQL = (
+    "WITH"
+    + HISTORY_EXAMPLES_CTES.replace(
+        "examples AS (", "all_examples AS ("
+    ).replace(
+        "SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok",
+        "SELECT vdu_id, ts_ms, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok",
+    ).replace(
+        "SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok",
+        "SELECT vdu_id, ts_ms, 'cpu', dow, minute, cpu FROM timed_ok",
+    ).replace(
+        "SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok",
+        "SELECT vdu_id, ts_ms, 'memory', dow, minute, memory FROM timed_ok",
+    )
+    + """,
+examples AS (SELECT vdu_id, target, dow, minute, label FROM all_examples WHERE ts_ms < 1790467200000),
+test AS (SELECT * FROM all_examples WHERE ts_ms >= 1790467200000 AND ts_ms < 1791072000000),"""
+    + tree_leaves_ctes()
+    + """,
+means AS (SELECT vdu_id, target, avg(label) AS train_mean FROM examples GROUP BY ALL),
+scored AS (
+  SELECT t.vdu_id, t.target, t.label, m.prediction, mm.train_mean
+  FROM test t
+  JOIN models m ON m.vdu_id = t.vdu_id AND m.target = t.target
+       AND t.dow BETWEEN m.dow_from AND m.dow_to AND t.minute BETWEEN m.minute_from AND m.minute_to
+  JOIN means mm ON mm.vdu_id = t.vdu_id AND mm.target = t.target
+)
+SELECT vdu_id, target, count(*) AS n, sqrt(avg((prediction - label) * (prediction - label))) AS rmse,
+       avg(abs(prediction - label)) AS mae, sqrt(avg((train_mean - label) * (train_mean - label))) AS baseline_rmse
+FROM scored GROUP BY vdu_id, target"""
+)

@@ -31,6 +31,7 @@ CASES = [
     (training.model_leaf_grid, training.MODEL_LEAF_GRID_SQL),
     (training.vdu_hourly_profile, training.VDU_HOURLY_PROFILE_SQL),
     (training.capacity_forecast_week, training.CAPACITY_FORECAST_WEEK_SQL),
+    (training.forecast_backtest, training.FORECAST_BACKTEST_SQL),
     (decisions.valid_snapshot_messages, decisions.VALID_SNAPSHOT_MESSAGES_SQL),
     (decisions.flatten_topology, decisions.FLATTEN_TOPOLOGY_SQL),
     (decisions.instance_counts, decisions.INSTANCE_COUNTS_SQL),
