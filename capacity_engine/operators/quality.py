@@ -151,11 +151,13 @@ def vdu_hourly_profile(history: DataFrame) -> DataFrame:
     )
 
 
-def utilization_quantiles(load_history: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def utilization_quantiles(load_history: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p95 and p99 of CPU and memory per component as stored.
 
-    ``percentile_approx`` keeps a bounded sketch per group, merged across
-    tasks; an accuracy of 10,000 bounds the rank error by n / 10,000.
+    ``percentile_approx`` keeps a bounded sketch per group and task, and the
+    sketches are merged one at a time per component, so memory stays bounded
+    for a busy component. An accuracy of 1,000 bounds the rank error by
+    n / 1,000, well inside one percent of n.
     """
     qs = F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))
     agg = load_history.groupBy(F.col("vdu").alias("vdu_id")).agg(

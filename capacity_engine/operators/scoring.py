@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from capacity_engine.functions.calendar import MINUTES_PER_WEEK, week_index
 
-# Largest grid, in rows, that is shipped whole to every task: 10,080 rows per
-# component, about 40 bytes each, so the default is roughly 80 MB.
-DEFAULT_BROADCAST_GRID_ROWS = 2_000_000
+# Largest grid, in rows, that is shipped whole to every executor: 10,080 rows
+# per component, about 40 bytes each, so about 50 components or 20 MB. Larger
+# grids are joined by a shuffle on (vdu_id, w), which a busy component cannot
+# skew because its rows spread over 10,080 keys.
+DEFAULT_BROADCAST_GRID_ROWS = 500_000
 
 
 def grid_for_join(
