@@ -414,3 +414,65 @@ SELECT vdu_id, target, count(*) AS n, sqrt(avg((prediction - label) * (predictio
        avg(abs(prediction - label)) AS mae, sqrt(avg((train_mean - label) * (train_mean - label))) AS baseline_rmse
 FROM scored GROUP BY vdu_id, target"""
 )
+
+
+def _json_number(field: str) -> str:
+    return (
+        f"CASE WHEN json_type(e, '$.{field}') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') "
+        f"THEN CAST(json_extract(e, '$.{field}') AS DOUBLE) END"
+    )
+
+
+# Records of the training topic: a bare object is element 0, an array gives
+# its object elements by index; numbers must be JSON numbers; the time is the
+# field's text (a JSON number's digits count) when, trimmed, it is an integer.
+TOPIC_RECORDS_CTES = f"""
+m AS (SELECT kafka_partition, kafka_offset, value FROM train_feed WHERE json_valid(value)),
+arr AS (SELECT kafka_partition, kafka_offset, json_extract(value, '$[*]') AS a FROM m WHERE json_type(value) = 'ARRAY'),
+el AS (
+  SELECT kafka_partition, kafka_offset, unnest(generate_series(0, len(a) - 1)) AS element, unnest(a) AS e FROM arr WHERE len(a) > 0
+  UNION ALL
+  SELECT kafka_partition, kafka_offset, 0 AS element, CAST(value AS JSON) AS e FROM m WHERE json_type(value) = 'OBJECT'
+),
+records AS (
+  SELECT kafka_partition, kafka_offset, CAST(element AS INTEGER) AS element,
+         json_extract_string(e, '$.Vdu') AS vdu_id,
+         CASE WHEN regexp_full_match(trim(json_extract_string(e, '$.Timestamp')), '-?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(e, '$.Timestamp')) AS BIGINT) END AS ts_ms,
+         {_json_number('Cpu')} AS cpu, {_json_number('Memory')} AS memory,
+         {_json_number('Metric')} AS metric, {_json_number('Vnfcs')} AS vnfcs
+  FROM el WHERE json_type(e) = 'OBJECT'
+)"""
+
+PARSE_HISTORY_MESSAGES_SQL = (
+    "WITH"
+    + TOPIC_RECORDS_CTES
+    + "\nSELECT kafka_offset, element, vdu_id, ts_ms, cpu, memory, metric, vnfcs FROM records"
+)
+
+LAND_TRAINING_HISTORY_SQL = (
+    "WITH"
+    + TOPIC_RECORDS_CTES
+    + "\nSELECT kafka_partition, kafka_offset, element, vdu_id, ts_ms, cpu, memory, metric, vnfcs FROM records"
+)
+
+TRAIN_VDU_MODELS_SQL = (
+    "WITH"
+    + TOPIC_RECORDS_CTES
+    + """,
+timed_ok AS (
+  SELECT *,
+         (((((ts_ms - (((ts_ms % 86400000) + 86400000) % 86400000)) // 86400000) + 4) % 7) + 7) % 7 + 1 AS dow,
+         CAST(((((ts_ms % 86400000) + 86400000) % 86400000) // 60000) AS INTEGER) AS minute
+  FROM records WHERE ts_ms IS NOT NULL AND vdu_id IS NOT NULL
+),
+examples AS (
+  SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok WHERE abs(vnfcs) < 1e12
+  UNION ALL
+  SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok WHERE abs(cpu) < 1e12
+  UNION ALL
+  SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok WHERE abs(memory) < 1e12
+),"""
+    + tree_leaves_ctes()
+    + "\nSELECT * FROM models"
+)

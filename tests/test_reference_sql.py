@@ -18,6 +18,9 @@ CASES = [
     (generation.generate_square_history, generation.GENERATE_SQUARE_HISTORY_SQL),
     (generation.write_history_json, generation.WRITE_HISTORY_JSON_SQL),
     (training.read_training_topic, training.READ_TRAINING_TOPIC_SQL),
+    (training.parse_history_messages, training.PARSE_HISTORY_MESSAGES_SQL),
+    (training.land_training_history, training.LAND_TRAINING_HISTORY_SQL),
+    (training.train_vdu_models, training.TRAIN_VDU_MODELS_SQL),
     (cal_jobs.day_of_week, cal_jobs.DAY_OF_WEEK_SQL),
     (cal_jobs.minute_of_day, cal_jobs.MINUTE_OF_DAY_SQL),
     (cal_jobs.forecast_instant, cal_jobs.FORECAST_INSTANT_SQL),
