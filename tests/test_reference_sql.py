@@ -67,3 +67,33 @@ def test_query_equals_reference_sql(spark, sf01, query, sql):
     actual = query(spark, sf01).toPandas()
     expected = run_duckdb(sf01, sql)
     assert_same_rows(actual, expected)
+
+
+# Queries checked again on the small tables with nulls, repeated rows and repeated keys.
+ODD_CASES = [
+    (q, sql)
+    for q, sql in CASES
+    if q.__name__
+    in {
+        "parse_history_messages",
+        "training_examples",
+        "fit_vdu_models",
+        "flatten_topology",
+        "with_instance_count",
+        "batch_scaling_decisions",
+        "predict_capacity",
+        "resolve_actions",
+        "flavor_actions",
+        "history_quality_report",
+        "quarantine_history",
+        "decision_counts_per_vnf",
+        "time_spine",
+        "forecast_instant",
+    }
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_query_equals_reference_sql_on_odd_tables(spark, data_root, query, sql):
+    odd = f"{data_root}/odd"
+    assert_same_rows(query(spark, odd).toPandas(), run_duckdb(odd, sql))
