@@ -86,3 +86,63 @@ SELECT message_id, vnfid, scale_type, 'GET' AS method,
        CASE WHEN scale_type = 'up' THEN min(scale_up) ELSE min(scale_down) END AS url
 FROM decision_rows WHERE scale_type IN ('up', 'down')
 GROUP BY message_id, vnfid, scale_type"""
+
+
+def _num(field: str, types: str, cast: str) -> str:
+    return f"CASE WHEN json_type(e, '$.{field}') IN ({types}) THEN CAST(json_extract(e, '$.{field}') AS {cast}) END"
+
+
+_DOUBLE_TYPES = "'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE'"
+
+# Accepted elements of decided-row messages: the value is a JSON array whose
+# elements are all objects, none has a non-array ``flavors``, and every
+# ``scale_type`` is exactly up or down.
+DECISION_ELEMENTS_CTES = f"""
+m AS (SELECT kafka_partition, kafka_offset, value FROM decision_feed WHERE json_valid(value) AND json_type(value) = 'ARRAY'),
+el AS (
+  SELECT kafka_partition, kafka_offset, unnest(generate_series(0, len(a) - 1)) AS element, unnest(a) AS e
+  FROM (SELECT kafka_partition, kafka_offset, json_extract(value, '$[*]') AS a FROM m) WHERE len(a) > 0
+),
+rejected AS (
+  SELECT DISTINCT kafka_offset FROM el
+  WHERE json_type(e) <> 'OBJECT'
+     OR coalesce(json_type(e, '$.flavors') NOT IN ('ARRAY', 'NULL'), false)
+     OR coalesce(json_extract_string(e, '$.scale_type') NOT IN ('up', 'down'), true)
+),
+accepted AS (
+  SELECT kafka_partition, kafka_offset, CAST(element AS INTEGER) AS element,
+         json_extract_string(e, '$.vnfid') AS vnfid, json_extract_string(e, '$.vduid') AS vduid,
+         json_extract_string(e, '$.vnfcid') AS vnfcid,
+         {_num('vnfcCount', "'UBIGINT', 'BIGINT'", 'BIGINT')} AS vnfcCount,
+         json_extract_string(e, '$.flavor') AS flavor,
+         CASE WHEN json_type(e, '$.flavors') = 'ARRAY'
+              THEN list_transform(json_extract(e, '$.flavors[*]'), lambda x: json_extract_string(x, '$')) END AS flavors,
+         json_extract_string(e, '$.scale_up') AS scale_up, json_extract_string(e, '$.scale_down') AS scale_down,
+         json_extract_string(e, '$.scale_to_flavor') AS scale_to_flavor,
+         {_num('cpu', _DOUBLE_TYPES, 'DOUBLE')} AS cpu, {_num('memory', _DOUBLE_TYPES, 'DOUBLE')} AS memory,
+         {_num('predictedCpu', _DOUBLE_TYPES, 'DOUBLE')} AS predictedCpu,
+         {_num('predictedMemory', _DOUBLE_TYPES, 'DOUBLE')} AS predictedMemory,
+         {_num('predictedVnfc', _DOUBLE_TYPES, 'DOUBLE')} AS predictedVnfc,
+         json_extract_string(e, '$.scale_type') AS scale_type
+  FROM el WHERE kafka_offset NOT IN (SELECT kafka_offset FROM rejected)
+)"""
+
+PARSE_DECISION_MESSAGES_SQL = (
+    "WITH"
+    + DECISION_ELEMENTS_CTES
+    + """
+SELECT kafka_offset, element, vnfid, vduid, vnfcid, vnfcCount, flavor, flavors, scale_up, scale_down,
+       scale_to_flavor, cpu, memory, predictedCpu, predictedMemory, predictedVnfc, scale_type
+FROM accepted"""
+)
+
+DECISION_FEED_ACTIONS_SQL = (
+    "WITH"
+    + DECISION_ELEMENTS_CTES
+    + """
+SELECT kafka_offset, vnfid, scale_type, 'GET' AS method,
+       CASE WHEN scale_type = 'up' THEN scale_up ELSE scale_down END AS url
+FROM accepted
+QUALIFY row_number() OVER (
+  PARTITION BY kafka_offset, vnfid ORDER BY vduid NULLS FIRST, vnfcid NULLS FIRST, element) = 1"""
+)

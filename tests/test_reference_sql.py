@@ -50,6 +50,8 @@ CASES = [
     (decisions.batch_scaling_decisions, decisions.BATCH_SCALING_DECISIONS_SQL),
     (decisions.flavor_actions, decisions.FLAVOR_ACTIONS_SQL),
     (dispatch_side.resolve_actions, dispatch_side.RESOLVE_ACTIONS_SQL),
+    (dispatch_side.parse_decision_messages, dispatch_side.PARSE_DECISION_MESSAGES_SQL),
+    (dispatch_side.decision_feed_actions, dispatch_side.DECISION_FEED_ACTIONS_SQL),
     (reports.history_quality_report, reports.HISTORY_QUALITY_REPORT_SQL),
     (reports.quarantine_history, reports.QUARANTINE_HISTORY_SQL),
     (reports.dedupe_history, reports.DEDUPE_HISTORY_SQL),
@@ -83,6 +85,8 @@ ODD_CASES = [
         "batch_scaling_decisions",
         "predict_capacity",
         "resolve_actions",
+        "parse_decision_messages",
+        "decision_feed_actions",
         "flavor_actions",
         "history_quality_report",
         "quarantine_history",
