@@ -146,3 +146,37 @@ FROM accepted
 QUALIFY row_number() OVER (
   PARTITION BY kafka_offset, vnfid ORDER BY vduid NULLS FIRST, vnfcid NULLS FIRST, element) = 1"""
 )
+
+# Services re-nested from flat decided rows. A row's rank orders it by
+# (vduid, vnfcid, then the other columns in table order), nulls first.
+NEST_TOPOLOGY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY message_id, vnfid
+    ORDER BY vduid NULLS FIRST, vnfcid NULLS FIRST, vnfcCount NULLS FIRST, flavor NULLS FIRST, flavors NULLS FIRST,
+             scale_up NULLS FIRST, scale_down NULLS FIRST, scale_to_flavor NULLS FIRST, cpu NULLS FIRST,
+             memory NULLS FIRST, predictedCpu NULLS FIRST, predictedMemory NULLS FIRST, predictedVnfc NULLS FIRST,
+             scale_type NULLS FIRST) AS svc_rank,
+    row_number() OVER (
+    PARTITION BY message_id, vnfid, vduid
+    ORDER BY vnfcid NULLS FIRST, vnfcCount NULLS FIRST, flavor NULLS FIRST, flavors NULLS FIRST,
+             scale_up NULLS FIRST, scale_down NULLS FIRST, scale_to_flavor NULLS FIRST, cpu NULLS FIRST,
+             memory NULLS FIRST, predictedCpu NULLS FIRST, predictedMemory NULLS FIRST, predictedVnfc NULLS FIRST,
+             scale_type NULLS FIRST) AS vdu_rank
+  FROM decision_rows
+),
+vdus AS (
+  SELECT message_id, vnfid, vduid,
+         any_value(predictedCpu) FILTER (WHERE vdu_rank = 1) AS predicted_cpu,
+         any_value(predictedMemory) FILTER (WHERE vdu_rank = 1) AS predicted_memory,
+         any_value(CAST(trunc(predictedVnfc) AS INTEGER)) FILTER (WHERE vdu_rank = 1) AS predicted_vnfcs,
+         list({'id': vnfcid, 'cpu': cpu, 'memory': memory}
+              ORDER BY vnfcid NULLS FIRST, cpu NULLS FIRST, memory NULLS FIRST) AS vnfcs
+  FROM r GROUP BY message_id, vnfid, vduid
+),
+svc AS (SELECT * FROM r WHERE svc_rank = 1)
+SELECT s.message_id, s.vnfid, s.flavor, s.flavors, s.scale_type, s.scale_up, s.scale_down, s.scale_to_flavor,
+       list({'id': v.vduid, 'predicted_cpu': v.predicted_cpu, 'predicted_memory': v.predicted_memory,
+             'predicted_vnfcs': v.predicted_vnfcs, 'vnfcs': v.vnfcs} ORDER BY v.vduid NULLS FIRST) AS vdus
+FROM svc s JOIN vdus v ON v.message_id = s.message_id AND v.vnfid = s.vnfid
+GROUP BY s.message_id, s.vnfid, s.flavor, s.flavors, s.scale_type, s.scale_up, s.scale_down, s.scale_to_flavor"""

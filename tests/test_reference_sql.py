@@ -101,3 +101,34 @@ ODD_CASES = [
 def test_query_equals_reference_sql_on_odd_tables(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(query(spark, odd).toPandas(), run_duckdb(odd, sql))
+
+
+def _plain(v):
+    """Rows, dicts, arrays and numpy scalars as plain Python values for comparison."""
+    import numpy as np
+
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in v]
+    if isinstance(v, np.floating):
+        v = float(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nest_topology_equals_reference_sql(spark, data_root, folder):
+    import json
+
+    base = f"{data_root}/{folder}"
+    actual = sorted(json.dumps(_plain(r.asDict()), sort_keys=True) for r in dispatch_side.nest_topology(spark, base).collect())
+    expected = sorted(
+        json.dumps(_plain(rec), sort_keys=True) for rec in run_duckdb(base, dispatch_side.NEST_TOPOLOGY_SQL).to_dict("records")
+    )
+    assert actual == expected
