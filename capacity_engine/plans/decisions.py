@@ -341,3 +341,54 @@ svc AS (SELECT unnest(vnfs) AS vnf FROM topology WHERE vnfs IS NOT NULL),
 templates AS (SELECT vnf.id AS vnf_id, min(vnf._links.scale_to_flavor.href) AS template FROM svc GROUP BY ALL)
 SELECT l.vnf_id, l.target_flavor, 'GET' AS method, replace(t.template, '{flavor}', l.target_flavor) AS url
 FROM latest l LEFT JOIN templates t USING (vnf_id)"""
+
+_SNAPSHOT_SHAPE = (
+    '{"timestamp":"BIGINT","vnfs":[{"id":"VARCHAR","flavor":"VARCHAR","flavors":["VARCHAR"],'
+    '"vdus":[{"id":"VARCHAR","vnfcs":[{"id":"VARCHAR","cpu":"DOUBLE","memory":"DOUBLE"}]}],'
+    '"_links":{"scale_up":{"href":"VARCHAR"},"scale_down":{"href":"VARCHAR"},"scale_to_flavor":{"href":"VARCHAR"}}}]}'
+)
+
+# Snapshots of the topic: valid text, parsed JSON, a time that is a JSON
+# integer, one per (partition, offset).
+FEED_SNAPSHOTS_CTE = f"""
+parsed AS (
+  SELECT kafka_partition, kafka_offset, publish_ts, value FROM snapshot_feed
+  WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links') AND json_valid(value)
+),
+decoded AS (
+  SELECT kafka_partition || '-' || kafka_offset AS message_id, publish_ts,
+         CASE WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+              THEN json_transform(value, '{_SNAPSHOT_SHAPE}').timestamp END AS ts_ms,
+         json_transform(value, '{_SNAPSHOT_SHAPE}').vnfs AS vnfs
+  FROM parsed
+),
+snap AS (
+  SELECT message_id, ts_ms, vnfs, publish_ts FROM decoded WHERE ts_ms IS NOT NULL AND vnfs IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY message_id) = 1
+)"""
+
+_TOPOLOGY_SNAP_CTE = SNAPSHOT_FLATTEN_CTES[: SNAPSHOT_FLATTEN_CTES.index("svc AS")]
+
+BATCH_SUMMARY_SQL = (
+    SCORED_CTES.replace(_TOPOLOGY_SNAP_CTE, FEED_SNAPSHOTS_CTE.lstrip("\n") + ",\n")
+    + """
+SELECT (SELECT count(*) FROM snapshot_feed) AS received,
+       (SELECT count(*) FROM snapshot_feed
+         WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links')) AS valid,
+       (SELECT count(*) FROM flags WHERE reactive) AS reactive_up,
+       (SELECT count(*) FROM flags WHERE predictive) AS predictive_up,
+       (SELECT count(*) FROM flags WHERE down_any AND NOT (reactive OR predictive)) AS down"""
+)
+
+# The decision stream's final result equals the batch decision over the
+# whole topic, one snapshot per (partition, offset).
+SNAPSHOT_DECISION_STREAM_SQL = BATCH_SCALING_DECISIONS_SQL.replace(
+    _TOPOLOGY_SNAP_CTE, FEED_SNAPSHOTS_CTE.lstrip("\n") + ",\n"
+)
+
+STREAM_BATCH_SUMMARY_SQL = BATCH_SUMMARY_SQL.replace(
+    """(SELECT count(*) FROM snapshot_feed
+         WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links')) AS valid""",
+    """(SELECT count(DISTINCT kafka_offset) FROM snapshot_feed
+         WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links')) AS valid""",
+)

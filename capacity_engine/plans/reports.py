@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capacity_engine.operators import quality as q
 from capacity_engine.operators import topology as topo
 from capacity_engine.plans.common import history_models, landed_history, landed_snapshots
-from capacity_engine.plans.decisions import SNAPSHOT_FLATTEN_CTES, decide
+from capacity_engine.plans.decisions import FEED_SNAPSHOTS_CTE, SCORED_CTES, SNAPSHOT_FLATTEN_CTES, decide
 from capacity_engine.session import read_table, scratch_path
 from capacity_engine.sources import snapshots as snap
 from capacity_engine.sources.topics import landed_messages
@@ -147,3 +147,24 @@ SELECT vdu_id, count(*) AS instance_rows, count(DISTINCT message_id) AS messages
 FROM flat WHERE vdu_id IS NOT NULL AND vdu_id NOT IN (SELECT vdu FROM modelled)
 GROUP BY vdu_id"""
 )
+
+LATE_SNAPSHOTS_SQL = (
+    "WITH"
+    + FEED_SNAPSHOTS_CTE
+    + """,
+lagged AS (SELECT message_id, ts_ms, epoch_us(publish_ts) // 1000 AS publish_ms FROM snap)
+SELECT message_id, ts_ms, publish_ms,
+       ((publish_ms - ts_ms) - ((((publish_ms - ts_ms) % 60000) + 60000) % 60000)) // 60000 AS lag
+FROM lagged WHERE publish_ms - ts_ms > 3600000"""
+)
+
+DECISION_FLAPPING_SQL = (
+    SCORED_CTES
+    + """,
+dec AS (SELECT v.message_id, v.vnf_id, v.scale_type, s.ts_ms FROM votes v JOIN snap s USING (message_id)),
+seq AS (SELECT *, lag(scale_type) OVER (PARTITION BY vnf_id ORDER BY ts_ms, message_id) AS prev FROM dec)
+SELECT vnf_id, count(*) AS decisions, count(*) FILTER (WHERE scale_type = 'up') AS ups,
+       count(*) FILTER (WHERE scale_type = 'down') AS downs,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> scale_type) AS flips
+FROM seq GROUP BY vnf_id"""
+)

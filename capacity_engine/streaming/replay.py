@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from capacity_engine.operators import models as mdl
 from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES, landed_history
-from capacity_engine.plans.training import topic_history
+from capacity_engine.plans.decisions import SNAPSHOT_DECISION_STREAM_SQL, STREAM_BATCH_SUMMARY_SQL
+from capacity_engine.plans.training import LANDED_MODELS_CTES, TRAIN_VDU_MODELS_SQL, topic_history
 from capacity_engine.session import read_table, scratch_path
 from capacity_engine.sources.topics import read_landed_stream
 from capacity_engine.streaming.decision_stream import (
@@ -111,3 +112,22 @@ def read_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/messages").select(
         F.col("kafka_partition"), F.col("kafka_offset"), F.col("value")
     )
+
+
+# Reference SQL of the replayed stream jobs (DuckDB; tables as views by name).
+READ_SNAPSHOT_STREAM_SQL = "SELECT kafka_partition, kafka_offset, value FROM snapshot_feed"
+
+TRAIN_THEN_STREAM_SQL = SNAPSHOT_DECISION_STREAM_SQL.replace(
+    LANDED_MODELS_CTES, TRAIN_VDU_MODELS_SQL[: TRAIN_VDU_MODELS_SQL.rindex("\nSELECT * FROM models")]
+)
+
+__all__ = [
+    "READ_SNAPSHOT_STREAM_SQL",
+    "SNAPSHOT_DECISION_STREAM_SQL",
+    "STREAM_BATCH_SUMMARY_SQL",
+    "TRAIN_THEN_STREAM_SQL",
+    "read_snapshot_stream",
+    "snapshot_decision_stream",
+    "stream_batch_summary",
+    "train_then_stream",
+]

@@ -6,6 +6,7 @@ import pytest
 
 from capacity_engine.plans import calendar as cal_jobs
 from capacity_engine.plans import decisions, dispatch_side, generation, reports, training
+from capacity_engine.streaming import replay
 from tests.conftest import assert_same_rows, run_duckdb
 
 CASES = [
@@ -49,6 +50,13 @@ CASES = [
     (decisions.attach_decisions, decisions.ATTACH_DECISIONS_SQL),
     (decisions.batch_scaling_decisions, decisions.BATCH_SCALING_DECISIONS_SQL),
     (decisions.flavor_actions, decisions.FLAVOR_ACTIONS_SQL),
+    (decisions.batch_summary, decisions.BATCH_SUMMARY_SQL),
+    (replay.snapshot_decision_stream, replay.SNAPSHOT_DECISION_STREAM_SQL),
+    (replay.stream_batch_summary, replay.STREAM_BATCH_SUMMARY_SQL),
+    (replay.train_then_stream, replay.TRAIN_THEN_STREAM_SQL),
+    (reports.late_snapshots, reports.LATE_SNAPSHOTS_SQL),
+    (replay.read_snapshot_stream, replay.READ_SNAPSHOT_STREAM_SQL),
+    (reports.decision_flapping, reports.DECISION_FLAPPING_SQL),
     (dispatch_side.resolve_actions, dispatch_side.RESOLVE_ACTIONS_SQL),
     (dispatch_side.parse_decision_messages, dispatch_side.PARSE_DECISION_MESSAGES_SQL),
     (dispatch_side.decision_feed_actions, dispatch_side.DECISION_FEED_ACTIONS_SQL),
