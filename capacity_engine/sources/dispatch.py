@@ -116,13 +116,12 @@ def dispatch_once(
     max_workers: int = 8,
 ) -> DataFrame:
     """Send only actions whose idempotency key has no outcome yet; append the new outcomes."""
+    from capacity_engine.session import path_exists
+
     keyed = with_idempotency_key(actions, key_cols)
-    try:
+    if path_exists(spark, outcomes_path):
         done = spark.read.parquet(outcomes_path).select("idempotency_key")
         keyed = keyed.join(done, "idempotency_key", "left_anti")
-    except Exception as e:  # no outcomes written yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
     outcomes = keyed.select("idempotency_key", "method", "url").mapInPandas(
         _send_batches(transport, max_workers), schema=OUTCOME_SCHEMA
     )

@@ -34,6 +34,7 @@ from capacity_engine.operators.models import scoring_grid
 from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES
 from capacity_engine.plans.decisions import ACTION_COLUMNS, decide_on_grid
 from capacity_engine.sources import snapshots as snap
+from capacity_engine.session import path_exists
 from capacity_engine.sources.dispatch import dispatch_once
 
 DEFAULT_TRIGGER_MS = 2_000
@@ -140,6 +141,9 @@ def start_decisions(
     resumes after the last committed batch and repeats no action.
     """
     writer = DecisionBatchWriter(models_path, out_dir, horizon_minutes, transport)
+    # Build and cache the scoring grid before the first trigger, so the first
+    # micro-batch is not charged for it.
+    writer.grid(messages.sparkSession)
     ws = messages.writeStream.foreachBatch(writer).option(
         "checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint"
     )
@@ -151,14 +155,12 @@ def start_decisions(
 
 def stream_actions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The action table: one row per decided (message_id, vnf_id) across all batches."""
-    try:
-        actions = spark.read.parquet(f"{out_dir.rstrip('/')}/actions")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame(
-                [], "message_id string, vnf_id string, scale_type string, method string, url string"
-            )
-        raise
+    path = f"{out_dir.rstrip('/')}/actions"
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [], "message_id string, vnf_id string, scale_type string, method string, url string"
+        )
+    actions = spark.read.parquet(path)
     latest = actions.groupBy("message_id", "vnf_id").agg(
         F.max_by(F.struct(*ACTION_COLUMNS[2:], "reactive_up", "predictive_up", "down"), F.col("batch_id")).alias("a")
     )
@@ -174,19 +176,17 @@ def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     base = out_dir.rstrip("/")
     zero = F.lit(0).cast("bigint")
     parts = []
-    try:
+    if path_exists(spark, f"{base}/summary"):
         parts.append(
             spark.read.parquet(f"{base}/summary").agg(F.sum("received").alias("received"))
             .select("received", zero.alias("valid"), zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
         )
+    if path_exists(spark, f"{base}/offsets"):
         parts.append(
             spark.read.parquet(f"{base}/offsets").select("kafka_partition", "kafka_offset").distinct()
             .agg(F.count(F.lit(1)).alias("valid"))
             .select(zero.alias("received"), "valid", zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
         )
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
     actions = stream_actions(spark, base)
     if "reactive_up" in actions.columns:
         parts.append(
@@ -226,11 +226,7 @@ def train_and_stream(
     if usable.isEmpty():
         return None
     models_path = f"{out_dir.rstrip('/')}/models"
-    try:
-        spark.read.parquet(models_path).schema
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    if not path_exists(spark, models_path):
         fit_history_models(usable).write.parquet(models_path)
     return start_decisions(
         messages, models_path, out_dir, horizon_minutes, trigger_ms, available_now, transport
