@@ -119,15 +119,18 @@ def vote_components(component_scored: DataFrame, by: Sequence[str] = DEFAULT_VOT
 
     Output: ``by`` plus ``reactive_up``, ``predictive_up``, ``down`` (down
     already excludes up keys) and ``scale_type`` (null when no decision), and
-    the smallest ``scale_up`` and ``scale_down`` links when the rows carry them.
+    the smallest ``scale_up`` and ``scale_down`` links and the snapshot time
+    ``ts_ms`` when the rows carry them.
     """
     has_links = "scale_up" in component_scored.columns
     links = [F.min("scale_up").alias("scale_up"), F.min("scale_down").alias("scale_down")] if has_links else []
+    has_time = "ts_ms" in component_scored.columns
     flags = component_scored.groupBy(*by).agg(
         F.bool_or(reactive_condition("max_cpu", "max_memory")).alias("reactive_up"),
         F.bool_or(predictive_condition()).alias("predictive_up"),
         F.bool_or(down_condition()).alias("_down_any"),
         *links,
+        *([F.max("ts_ms").alias("ts_ms")] if has_time else []),
     )
     up = F.col("reactive_up") | F.col("predictive_up")
     return flags.select(
@@ -137,4 +140,5 @@ def vote_components(component_scored: DataFrame, by: Sequence[str] = DEFAULT_VOT
         (F.col("_down_any") & ~up).alias("down"),
         F.when(up, F.lit("up")).when(F.col("_down_any"), F.lit("down")).alias("scale_type"),
         *[c for c in ("scale_up", "scale_down") if has_links],
+        *(["ts_ms"] if has_time else []),
     )

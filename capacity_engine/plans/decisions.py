@@ -61,6 +61,7 @@ def decide_on_grid(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
         "scale_type",
         F.lit(act.METHOD).alias("method"),
         act.url_for().alias("url"),
+        "ts_ms",
     )
 
 

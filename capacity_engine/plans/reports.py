@@ -72,9 +72,8 @@ def decision_flapping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direction reversals per service across the batch decisions of all snapshots."""
     snapshots = landed_snapshots(spark, base_dir)
     models = history_models(landed_history(spark, base_dir))
-    decisions = decide(snapshots, models).select("message_id", "vnf_id", "scale_type")
-    times = snapshots.select("message_id", "ts_ms").dropDuplicates(["message_id"])
-    return q.decision_flapping(decisions.join(times, "message_id", "inner"))
+    decisions = decide(snapshots, models).select("message_id", "vnf_id", "scale_type", "ts_ms")
+    return q.decision_flapping(decisions)
 
 
 HISTORY_QUALITY_REPORT_SQL = """

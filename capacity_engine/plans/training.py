@@ -123,16 +123,17 @@ def forecast_backtest(
     """Fit on history before ``split_ms``, score [split_ms, end_ms) and report errors.
 
     Test examples are scored with a join on (vdu_id, target, dow, minute)
-    against the fitted grid; the baseline predicts the training mean label.
+    against the fitted grid; the baseline predicts the training mean label,
+    taken from the fitted leaves rather than a second pass over history.
     """
     history = landed_history(spark, base_dir)
     train = history.where(F.col("ts_ms") < split_ms)
     test = history.where((F.col("ts_ms") >= split_ms) & (F.col("ts_ms") < end_ms))
     models = history_models(train)
     grid = mdl.leaf_grid(models.leaves)
-    cells = mdl.history_cell_stats(train)
-    means = cells.groupBy("vdu_id", "target").agg(
-        (F.sum("label_sum") / F.sum("n")).alias("train_mean")
+    # The training mean follows from the leaves: each holds its rows' mean.
+    means = models.leaves.groupBy("vdu_id", "target").agg(
+        (F.sum(F.col("prediction") * F.col("rows")) / F.sum("rows")).alias("train_mean")
     )
     ex = mdl.training_examples(test)
     scored = ex.join(grid, ["vdu_id", "target", "dow", "minute"], "inner").join(
