@@ -3,10 +3,13 @@
 Each tree models one label of one component on two integer features, day of
 week (1-7) and minute of day (0-1439). Spark first reduces the examples to
 cells ``(dow, minute) -> (n, sum, min, max)``, so a tree sees at most 10,080
-rows however long the history is. Labels are summed as whole micro-units, so
-split scores are compared exactly: thresholds that split a node the same way
-always tie, and ties follow the rule below rather than rounding noise. The fit here is plain numpy on those
-cells and runs inside ``applyInPandas``, one group per (component, target).
+rows however long the history is. The fit here is plain numpy on those cells
+and runs inside ``applyInPandas``, one group per (component, target); all
+nodes of one depth are processed together with array operations.
+
+Labels are summed as whole micro-units and split scores are compared as
+exact fractions, so thresholds that split a node into the same two sides
+always tie, and ties follow the rule below rather than rounding noise.
 
 Rules:
 

@@ -103,3 +103,9 @@ def test_flavor_actions_pick_latest_request(spark, snapshots):
     )
     got = {r.vnf_id: (r.target_flavor, r.url) for r in act.flavor_actions(targets, snapshots).collect()}
     assert got == {"v1": ("xl", "http://s/v1/xl"), "v2": ("m", "http://s/v2/m"), "nope": ("s", None)}
+
+
+def test_counting_by_component_only_spans_the_whole_batch(snapshots):
+    flat = topo.flatten_topology(snapshots)
+    per_component = {r.vdu_id: r.vnfc_count for r in topo.instance_counts(flat, by=("vdu_id",)).collect()}
+    assert per_component == {"a": 3 + 2 + 3, "b": 1}

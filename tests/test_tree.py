@@ -127,3 +127,13 @@ def test_fit_is_independent_of_partitioning(spark):
     a = sorted(fit_history_models(hist.repartition(1)).collect())
     b = sorted(fit_history_models(hist.repartition(7)).collect())
     assert a == b
+
+
+def test_targets_mapping_can_swap_labels(spark):
+    hist = spark.createDataFrame(
+        [("c", 1445126400000, 90.0, 10.0, 1.0), ("c", 1445212800000, 90.0, 10.0, 1.0)],
+        "vdu_id string, ts_ms bigint, cpu double, memory double, vnfcs double",
+    )
+    swapped = {"vnfcs": "vnfcs", "cpu": "memory", "memory": "cpu"}
+    got = {r.target: r.prediction for r in fit_history_models(hist, swapped).collect()}
+    assert got == {"vnfcs": 1.0, "cpu": 10.0, "memory": 90.0}
