@@ -80,10 +80,10 @@ def batch_scaling_decisions(
     action. Returns the written actions.
     """
     out = output_dir or scratch_path(spark, "batch-decisions")
-    fit_history_models(landed_history(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/models")
+    fit_history_models(landed_history(spark, base_dir)).write.mode("errorifexists").parquet(f"{out}/models")
     models = stored_model_set(spark, f"{out}/models")
     decided = decide(landed_snapshots(spark, base_dir), models, horizon_minutes)
-    decided.select(*ACTION_COLUMNS).write.mode("overwrite").parquet(f"{out}/actions")
+    decided.select(*ACTION_COLUMNS).write.mode("errorifexists").parquet(f"{out}/actions")
     actions = spark.read.parquet(f"{out}/actions")
     if transport is not None:
         dispatch_once(spark, actions, transport, VOTE_KEYS, f"{out}/outcomes")

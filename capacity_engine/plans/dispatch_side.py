@@ -57,8 +57,8 @@ def decision_feed_actions(spark: SparkSession, base_dir: str, output_dir: str |
         "kafka_partition", "kafka_offset", "value"
     )
     rows, quarantine = dm.decode_decision_messages(feed)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    feed_actions(rows).write.mode("overwrite").parquet(f"{out}/actions")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    feed_actions(rows).write.mode("errorifexists").parquet(f"{out}/actions")
     return spark.read.parquet(f"{out}/actions")
 
 

@@ -87,14 +87,14 @@ def square_history(spark: SparkSession, catalog: DataFrame) -> DataFrame:
 def _write_records(records: DataFrame, path: str, start_ms: int) -> None:
     """Add the generated week to a JSON-lines history folder.
 
-    Each generated week lands in its own subfolder named by its start, which
-    is replaced on a rerun: other weeks in the folder are kept and a rerun
-    does not duplicate records.
+    Each generated week lands in its own subfolder named by its start: other
+    weeks in the folder are kept, and a rerun into the same folder stops with
+    an error instead of duplicating records or deleting the earlier ones.
     """
     hist = records.select(
         F.col("vdu").alias("vdu_id"), "ts_ms", "vnfcs", "cpu", "memory", "metric"
     )
-    sinks.write_history_json(hist, f"{path.rstrip('/')}/week_start_ms={start_ms}", mode="overwrite")
+    sinks.write_history_json(hist, f"{path.rstrip('/')}/week_start_ms={start_ms}", mode="errorifexists")
 
 
 def generate_cyclic_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

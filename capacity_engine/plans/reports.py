@@ -21,8 +21,8 @@ def quarantine_history(spark: SparkSession, base_dir: str, output_dir: str | Non
     """Write the clean and quarantined history tables; return the quarantined rows."""
     out = output_dir or scratch_path(spark, "history-quarantine")
     clean, quarantined = q.split_history(read_table(spark, base_dir, "load_history"))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

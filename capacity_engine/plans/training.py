@@ -46,7 +46,7 @@ def distinct_vdus(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_vdu_models(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three trees for every component of the landed history, written as the models table."""
     out = output_dir or scratch_path(spark, "models")
-    mdl.fit_history_models(landed_history(spark, base_dir)).write.mode("overwrite").parquet(out)
+    mdl.fit_history_models(landed_history(spark, base_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -162,17 +162,17 @@ def parse_history_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_training_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the whole training topic, write the typed history and the quarantine.
 
-    The history table is written with overwrite semantics keyed by the offsets
-    read, so a rerun over the same offsets adds no rows. Returns the written
-    history.
+    Both tables go to a new folder (or ``output_dir``); a rerun into the same
+    folder stops with an error, so it never adds rows twice or deletes earlier
+    output. Returns the written history.
     """
     out = output_dir or scratch_path(spark, "landed-history")
     feed = landed_messages(read_table(spark, base_dir, "train_feed")).select(
         "kafka_partition", "kafka_offset", "value"
     )
     history = decode_history(feed)
-    history.write.mode("overwrite").parquet(f"{out}/history")
-    quarantined_history_messages(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    history.write.mode("errorifexists").parquet(f"{out}/history")
+    quarantined_history_messages(feed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/history")
 
 
@@ -191,7 +191,7 @@ def train_vdu_models(spark: SparkSession, base_dir: str, output_dir: str | None
     if history.isEmpty():
         return spark.createDataFrame([], MODEL_LEAVES)
     out = output_dir or scratch_path(spark, "topic-models")
-    mdl.fit_history_models(history).write.mode("overwrite").parquet(out)
+    mdl.fit_history_models(history).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

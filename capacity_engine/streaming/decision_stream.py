@@ -4,8 +4,8 @@ Each micro-batch of snapshot messages is validated, decoded, flattened,
 counted, scored against frozen models and voted; the decided actions are
 written under the output folder, partitioned by batch id. A replayed batch
 (after a failure, before its commit reached the checkpoint) overwrites its
-own partition, so the stored actions are exactly-once even though the batch
-ran twice. The action table is read as one row per (message_id, vnf_id),
+own partition, which only the stream itself writes, so the stored actions
+are exactly-once even though the batch ran twice. The action table is read as one row per (message_id, vnf_id),
 which makes the result independent of batch boundaries and of a message
 being read twice.
 

@@ -33,7 +33,7 @@ DEFAULT_STAGE_FILES = 4
 def stage_topic(spark: SparkSession, base_dir: str, table: str, folder: str, files: int = DEFAULT_STAGE_FILES) -> str:
     """Land a topic table as parquet files in ``folder``, ranged by offset."""
     feed = read_table(spark, base_dir, table)
-    feed.repartitionByRange(files, "kafka_partition", "kafka_offset").write.mode("overwrite").parquet(folder)
+    feed.repartitionByRange(files, "kafka_partition", "kafka_offset").write.mode("errorifexists").parquet(folder)
     return folder
 
 
@@ -56,7 +56,7 @@ def run_decision_stream(
 
 def _stream_with_models(spark: SparkSession, base_dir: str, models: DataFrame, name: str) -> str:
     out = scratch_path(spark, name)
-    models.write.mode("overwrite").parquet(f"{out}/models")
+    models.write.mode("errorifexists").parquet(f"{out}/models")
     feed = stage_topic(spark, base_dir, "snapshot_feed", f"{out}/feed")
     run_decision_stream(spark, feed, f"{out}/models", out)
     return out
