@@ -38,6 +38,7 @@ def test_reject_reasons(spark):
 
 
 def test_export_round_trip(spark):
+    # A made-up decided instance row with null fields.
     decided = spark.createDataFrame(
         [("m", "v", "a", "1", 2, "m", ["s", "m"], "http://u", None, "http://{flavor}", 70.0, None, 50.0, 50.0, 2.9, "down")],
         "message_id string, vnf_id string, vdu_id string, vnfc_id string, vnfc_count bigint, flavor string, "
@@ -56,6 +57,7 @@ def test_export_round_trip(spark):
 
 
 def test_nest_keeps_instances_and_truncates_forecast(spark):
+    # Made-up decided rows of one service, with a repeated instance row.
     rows = [("m", "v", "b", "2", 1, "m", ["s"], "u", "d", "f", 1.0, 2.0, 5.0, 6.0, 2.9, "down"),
             ("m", "v", "a", "1", 2, "l", ["s"], "u", "d", "f", 3.0, 4.0, 7.0, 8.0, 1.5, "down"),
             ("m", "v", "a", "0", 2, "s", ["s"], "u", "d", "f", 3.0, 4.0, 9.0, 9.0, 3.7, "up"),

@@ -23,6 +23,7 @@ def _vdu(did, n, cpu=50.0, memory=50.0):
 
 @pytest.fixture(scope="module")
 def snapshots(spark):
+    # Made-up snapshots: a redelivered copy, a service listed twice, empty lists.
     rows = [
         ("m1", 1445126400000, [_vnf("v1", [_vdu("a", 3), _vdu("b", 1)]), _vnf("v2", [_vdu("a", 2), {"id": "z", "vnfcs": []}])]),
         ("m1", 1445126400000, [_vnf("v1", [_vdu("a", 3), _vdu("b", 1)]), _vnf("v2", [_vdu("a", 2), {"id": "z", "vnfcs": []}])]),
