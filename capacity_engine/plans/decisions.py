@@ -90,6 +90,28 @@ def batch_scaling_decisions(
     return actions
 
 
+def decide_with_stored_models(
+    spark: SparkSession,
+    base_dir: str,
+    models_path: str,
+    horizon_minutes: int = DEFAULT_HORIZON_MINUTES,
+    output_dir: str | None = None,
+    transport: Callable | None = None,
+) -> DataFrame:
+    """Decide every landed ``topology`` snapshot with a models table written earlier.
+
+    Models are trained once (``fit_vdu_models`` or ``train_vdu_models``) and
+    reused here without retraining. Writes and returns the actions table.
+    """
+    out = output_dir or scratch_path(spark, "stored-model-decisions")
+    decided = decide(landed_snapshots(spark, base_dir), stored_model_set(spark, models_path), horizon_minutes)
+    decided.select(*ACTION_COLUMNS).write.mode("errorifexists").parquet(f"{out}/actions")
+    actions = spark.read.parquet(f"{out}/actions")
+    if transport is not None:
+        dispatch_once(spark, actions, transport, VOTE_KEYS, f"{out}/outcomes")
+    return actions
+
+
 def valid_snapshot_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = read_table(spark, base_dir, "snapshot_feed")
     return snap.valid_messages(feed).select("kafka_offset", "value")

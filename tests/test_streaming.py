@@ -96,3 +96,12 @@ def test_dispatch_sends_each_action_once(spark, sf001):
     assert sorted(os.listdir(log_dir)) == ["m1_v1"]
     with open(os.path.join(log_dir, "m1_v1")) as fh:
         assert fh.read() == "GET http://scale.test/v1/up\n"
+
+
+def test_stored_models_give_the_batch_decisions(spark, sf001):
+    from capacity_engine.plans import decisions, training
+
+    work = tempfile.mkdtemp(prefix="stored-models-")
+    training.fit_vdu_models(spark, sf001, output_dir=f"{work}/models")
+    reused = decisions.decide_with_stored_models(spark, sf001, f"{work}/models", output_dir=f"{work}/out")
+    assert _rows(reused) == _rows(decisions.batch_scaling_decisions(spark, sf001))
