@@ -415,3 +415,15 @@ STREAM_BATCH_SUMMARY_SQL = BATCH_SUMMARY_SQL.replace(
     """(SELECT count(DISTINCT kafka_offset) FROM snapshot_feed
          WHERE contains(value, 'timestamp') AND contains(value, 'vnfs') AND contains(value, '_links')) AS valid""",
 )
+
+PARSE_SNAPSHOT_MESSAGES_SQL = (
+    "WITH"
+    + FEED_SNAPSHOTS_CTE.replace(
+        "SELECT kafka_partition || '-' || kafka_offset AS message_id, publish_ts,",
+        "SELECT kafka_partition || '-' || kafka_offset AS message_id, kafka_partition, kafka_offset, publish_ts,",
+    ).replace(
+        "SELECT message_id, ts_ms, vnfs, publish_ts FROM decoded",
+        "SELECT message_id, kafka_partition, kafka_offset, ts_ms, vnfs FROM decoded",
+    )
+    + "\nSELECT message_id, kafka_partition, kafka_offset, ts_ms, vnfs FROM snap"
+)

@@ -130,13 +130,18 @@ def _plain(v):
     return v
 
 
+NESTED_CASES = [
+    (dispatch_side.nest_topology, dispatch_side.NEST_TOPOLOGY_SQL),
+    (decisions.parse_snapshot_messages, decisions.PARSE_SNAPSHOT_MESSAGES_SQL),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_nest_topology_equals_reference_sql(spark, data_root, folder):
+@pytest.mark.parametrize("query,sql", NESTED_CASES, ids=[q.__name__ for q, _ in NESTED_CASES])
+def test_nested_query_equals_reference_sql(spark, data_root, folder, query, sql):
     import json
 
     base = f"{data_root}/{folder}"
-    actual = sorted(json.dumps(_plain(r.asDict()), sort_keys=True) for r in dispatch_side.nest_topology(spark, base).collect())
-    expected = sorted(
-        json.dumps(_plain(rec), sort_keys=True) for rec in run_duckdb(base, dispatch_side.NEST_TOPOLOGY_SQL).to_dict("records")
-    )
+    actual = sorted(json.dumps(_plain(r.asDict()), sort_keys=True) for r in query(spark, base).collect())
+    expected = sorted(json.dumps(_plain(rec), sort_keys=True) for rec in run_duckdb(base, sql).to_dict("records"))
     assert actual == expected
