@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm import exact_dedup, mixing, sharding
-from capacity_engine.session import read_table
+from capacity_engine.llm import exact_dedup, mixing, packing, sharding, token_counts
+from capacity_engine.session import materialize, read_table
+
+TOKEN_LIMIT = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,3 +53,16 @@ def byte_shards(spark: SparkSession, tables: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 2048 tokens."""
+    docs = read_table(spark, tables, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")).drop("token_ids")
+    return packing.pack(materialize(pieces, "token-pieces"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens, and whether they are more than a context of 4096 holds."""
+    counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
