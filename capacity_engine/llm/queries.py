@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm import exact_dedup, mixing, packing, sharding, token_counts
+from capacity_engine.llm import exact_dedup, language_id, mixing, near_copies, nearest, packing, sharding, token_counts
 from capacity_engine.session import materialize, read_table
 
 TOKEN_LIMIT = 4096
@@ -66,3 +66,38 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens, and whether they are more than a context of 4096 holds."""
     counts = token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best matches among all vectors for every fiftieth one."""
+    vectors = materialize(nearest.whole_vectors(read_table(spark, tables, "embeddings")), "whole-vectors")
+    return nearest.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+NEAREST_VECTORS_SQL = """
+WITH whole AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS point FROM embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.point, v.point)::BIGINT AS score
+    FROM whole q JOIN whole v ON q.vec_id % 50 = 0 AND v.vec_id != q.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's language, from a network trained on the labels of those not held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = language_id.is_held_out()
+    network = language_id.train_network(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), network).drop("text")
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its group of near copies: 85% of three-word shingles in common, directly or in steps."""
+    docs = read_table(spark, tables, "documents")
+    return near_copies.group_near_copies(docs, shingle_words=3, percent=85).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    )
