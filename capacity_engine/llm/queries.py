@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_engine.llm import exact_dedup, language_id, mixing, near_copies, nearest, packing, sharding, token_counts
+from capacity_engine.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    near_copies,
+    nearest,
+    packing,
+    pseudonyms,
+    sharding,
+    token_counts,
+)
 from capacity_engine.session import materialize, read_table
 
 TOKEN_LIMIT = 4096
@@ -101,3 +112,14 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_copies.group_near_copies(docs, shingle_words=3, percent=85).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
+
+
+def pseudonymized_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal numbers, addresses and dates replaced by keyed pseudonyms."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "change-this-key"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every license notice in a document, with its place and how much of the template it covers."""
+    return licenses.find_licenses(read_table(spark, tables, "documents"))

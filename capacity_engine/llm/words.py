@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
+LETTERS = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Words(NamedTuple):
@@ -41,12 +42,17 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(texts: pa.StringArray) -> Words:
-    """All words of all rows, in order; null and empty texts have none."""
+def hash_words(texts: pa.StringArray, letters_only: bool = False) -> Words:
+    """All words of all rows, in order; null and empty texts have none.
+
+    With ``letters_only``, ASCII punctuation separates words as white space does.
+    """
     row_bytes = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[row_bytes[0] : row_bytes[-1]]
     row_bytes = row_bytes - row_bytes[0]
     in_word = (data != 32) & ((data < 9) | (data > 13))
+    if letters_only:
+        in_word = LETTERS[data]
     border = np.zeros(len(data) + 1, bool)
     border[row_bytes] = True
     before, after = np.roll(in_word, 1), np.roll(in_word, -1)
