@@ -153,8 +153,12 @@ def train_network(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNe
     ticket = F.xxhash64("doc_id")
     windows = F.greatest(F.floor(F.length("text") / WINDOW), F.lit(1))
     window = F.substring(F.col("text"), (F.pmod(ticket, windows) * WINDOW + 1).cast("int"), F.lit(WINDOW))
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    # About twice the rows needed pass this range of tickets, so that all tasks together send no more than that.
+    spread = 1 << 40
+    ticket_range = min(spread, 2 * sample_rows * spread // max(1, usable.count()))
     sample = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+        usable.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(spread)) < ticket_range)
         .select(window.alias("text"), "lang", ticket.alias("ticket"))
         .orderBy("ticket", "lang")
         .limit(sample_rows)
