@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 def floor_div(x: Column | str, d: int) -> Column:
     """Integer floor division of a long column by a positive constant."""
     x = _col(x)
-    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
 
 
 def epoch_minute(ts_ms: Column | str) -> Column:
@@ -89,7 +89,7 @@ def minute_of_week_index(w: Column | str) -> Column:
 
 
 # SQL bodies of the session functions; ``ms`` and ``minutes`` are the arguments.
-_DAY_SQL = "CAST(pmod(CAST((ms - pmod(ms, 86400000)) / 86400000 AS BIGINT) + 4, 7) + 1 AS DOUBLE)"
+_DAY_SQL = "CAST(pmod(((ms - pmod(ms, 86400000)) div 86400000) + 4, 7) + 1 AS DOUBLE)"
 _MINUTE_SQL = "CAST(CAST(pmod(ms, 86400000) / 60000 AS INT) AS DOUBLE)"
 _ADD_SQL = "ms + CAST(minutes AS BIGINT) * 60000"
 

@@ -38,22 +38,27 @@ def with_capacity(
     )
 
 
+def trimmed(text: Column) -> Column:
+    """Text without white space at its ends, tabs and line ends included."""
+    return F.trim(text, F.lit(" \t\n\r\x0b\x0c"))
+
+
 def integer_ms(text: Column) -> Column:
     """Epoch milliseconds from text that, trimmed, is an optional minus and digits.
 
     Anything else, including values too large for a bigint, gives null.
     Ten-digit values are kept as given, never rescaled.
     """
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def is_integer_text(text: Column) -> Column:
-    """True when the trimmed text parses as a 64-bit integer; null counts as false."""
-    return F.coalesce(integer_ms(text).isNotNull(), F.lit(False))
+    """True when the trimmed text is an optional minus and digits, however many; null counts as false."""
+    return F.coalesce(trimmed(text).rlike(_INTEGER_TEXT), F.lit(False))
 
 
 def thirteen_digit_ms(text: Column) -> Column:
     """Epoch milliseconds only from text that, trimmed, is exactly 13 digits."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(_EPOCH_MS_TEXT), t.cast("bigint"))

@@ -31,19 +31,16 @@ from capacity_engine.schemas import MODEL_LEAVES, TARGETS
 DEFAULT_TARGETS: dict[str, str] = {t: t for t in TARGETS}
 
 
-# Labels are modelled as decimals with six fractional digits; magnitudes at
-# or above this bound (and NaN or infinity) are not usable labels.
-LABEL_BOUND = 1e12
-
-
-def usable_label(label: Column) -> Column:
-    """The label when it is a finite number below the bound, else null."""
-    return F.when(F.abs(label) < F.lit(LABEL_BOUND), label)
-
-
 def label_units(label: Column) -> Column:
-    """A label as whole micro-units (1e-6), exact for decimal labels."""
-    return F.round(label * F.lit(1_000_000.0)).cast("bigint")
+    """A label as whole micro-units (1e-6), in a decimal wide enough for sums of any size.
+
+    NaN and infinity cannot be summed and stop the job with an error.
+    """
+    endless = F.isnan(label) | (F.abs(label) == F.lit(float("inf")))
+    stop = F.raise_error(F.concat(F.lit("history holds a label that is not a finite number: "), label.cast("string")))
+    return F.when(endless, stop.cast("decimal(38,0)")).otherwise(
+        F.round(label * F.lit(1_000_000.0)).cast("decimal(38,0)")
+    )
 
 
 def history_from_landed(load_history: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def training_examples(history: DataFrame, targets: dict[str, str] | None = None)
         *[F.col(c) for c in dict.fromkeys(targets.values())],
     )
     ex = _unpivot_targets(base, ["vdu_id", "dow", "minute"], targets)
-    return ex.withColumn("label", usable_label(F.col("label"))).where(F.col("label").isNotNull())
+    return ex.where(F.col("label").isNotNull())
 
 
 def assemble_features(examples: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
     )
     aggs = []
     for t in targets:
-        c = usable_label(F.col(f"label_{t}"))
+        c = F.col(f"label_{t}")
         aggs += [
             F.count(c).alias(f"n_{t}"),
             F.sum(c).alias(f"sum_{t}"),

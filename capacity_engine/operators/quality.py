@@ -73,16 +73,15 @@ def model_coverage_gaps(instances: DataFrame, load_history: DataFrame) -> DataFr
     an integer timestamp.
     """
     modelled = (
-        load_history.where(is_integer_text(F.col("timestamp")))
+        load_history.where(integer_ms(F.col("timestamp")).isNotNull())
         .select(F.col("vdu").alias("vdu_id"))
         .distinct()
     )
-    seen = instances.where(F.col("vdu_id").isNotNull())
-    gaps = seen.join(modelled, "vdu_id", "left_anti")
-    return gaps.groupBy("vdu_id").agg(
+    seen = instances.groupBy("vdu_id").agg(
         F.count(F.lit(1)).alias("instance_rows"),
         F.countDistinct("message_id").alias("messages"),
     )
+    return seen.join(modelled, "vdu_id", "left_anti")
 
 
 def decision_counts_per_vnf(decided: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def late_snapshots(snapshots: DataFrame, lag_minutes: int = 60) -> DataFrame:
 
 def redelivered_values(messages: DataFrame) -> DataFrame:
     """Payloads stored more than once: first offset, distinct offsets and rows per value."""
-    per_value = messages.groupBy("value").agg(
+    per_value = messages.groupBy(F.sha2("value", 256).alias("digest")).agg(
         F.min("kafka_offset").alias("first_offset"),
         F.countDistinct("kafka_offset").alias("offsets"),
         F.count(F.lit(1)).alias("rows"),

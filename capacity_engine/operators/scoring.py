@@ -27,10 +27,13 @@ def grid_for_join(
     modelled_components: int | None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_GRID_ROWS,
 ) -> DataFrame:
-    """Hint a broadcast of the grid only when its row bound is known and small."""
+    """Broadcast the grid when its row bound is known and small, else rule a broadcast out.
+
+    The grid is expanded from a small table of leaves, whose size would mislead the planner.
+    """
     if modelled_components is not None and modelled_components * MINUTES_PER_WEEK <= max_broadcast_rows:
         return F.broadcast(grid)
-    return grid
+    return grid.hint("merge")
 
 
 def score_rows(rows: DataFrame, grid: DataFrame, ts_col: str = "ts_ms") -> DataFrame:

@@ -156,11 +156,11 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
         cells["minute"].to_numpy(dtype=np.int64),
     )
     n = cells["n"].to_numpy(dtype=np.int64)
-    raw_units = cells["label_units"].to_numpy(dtype=np.int64)
+    raw_units = _object_ints(cells["label_units"])
     # 64-bit arithmetic is exact while |sl*n - s*nl| <= 2 * n^2 * max|units| fits;
     # otherwise Python integers carry the sums.
     bound = 2.0 * float(n.sum()) ** 2 * float(np.abs(raw_units).max(initial=0)) + 1.0
-    units = raw_units if bound < 2.0**62 else _object_ints(raw_units)
+    units = raw_units.astype(np.int64) if bound < 2.0**62 else raw_units
     lo = cells["label_min"].to_numpy(dtype=np.float64)
     hi = cells["label_max"].to_numpy(dtype=np.float64)
     distinct = tuple(np.unique(f) for f in feats)

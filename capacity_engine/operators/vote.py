@@ -17,8 +17,9 @@ needs only each component's instance count and highest readings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capacity_engine.operators.scoring import score_rows
@@ -83,9 +84,17 @@ def vote(scored: DataFrame, by: Sequence[str] = DEFAULT_VOTE_KEYS) -> DataFrame:
     )
 
 
-def attach_decisions(scored: DataFrame, decisions: DataFrame, by: Sequence[str] = DEFAULT_VOTE_KEYS) -> DataFrame:
-    """Tag every scored row of a decided key with its decision (inner join)."""
-    return scored.join(decisions, list(by), "inner")
+def attach_decisions(scored: DataFrame, by: Sequence[str] = DEFAULT_VOTE_KEYS) -> DataFrame:
+    """Tag every scored row of a decided key with the key's decision; other rows are left out.
+
+    The vote is taken over each key's own rows in a window, so scored rows are computed once.
+    """
+    rows_of_key = Window.partitionBy(*by)
+    up = F.bool_or(reactive_condition() | predictive_condition()).over(rows_of_key)
+    down = F.bool_or(down_condition()).over(rows_of_key)
+    known = reduce(Column.__and__, (F.col(key).isNotNull() for key in by))
+    tagged = scored.where(known).withColumn("scale_type", F.when(up, F.lit("up")).when(down, F.lit("down")))
+    return tagged.where(F.col("scale_type").isNotNull())
 
 
 def component_scores(snapshots: DataFrame, grid: DataFrame, with_links: bool = False) -> DataFrame:

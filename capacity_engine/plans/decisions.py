@@ -180,7 +180,7 @@ def vote_per_vnf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _decided_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = _scored(spark, base_dir, DEFAULT_HORIZON_MINUTES)
-    return vt.attach_decisions(scored, vt.vote(scored, VOTE_KEYS), VOTE_KEYS)
+    return vt.attach_decisions(scored, VOTE_KEYS)
 
 
 def attach_decisions(spark: SparkSession, base_dir: str) -> DataFrame:

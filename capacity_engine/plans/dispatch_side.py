@@ -25,9 +25,12 @@ def nest_topology(spark: SparkSession, base_dir: str) -> DataFrame:
     return topo.nest_topology(read_table(spark, base_dir, "decision_rows"))
 
 
-def parse_decision_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_decision_messages(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decided rows of the decision topic; rejected messages are written to ``output_dir/quarantine``."""
+    out = output_dir or scratch_path(spark, "decision-messages")
     feed = landed_messages(read_table(spark, base_dir, "decision_feed")).select("kafka_offset", "value")
-    rows, _ = dm.decode_decision_messages(feed)
+    rows, quarantine = dm.decode_decision_messages(feed)
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return rows
 
 

@@ -135,9 +135,20 @@ def write_history_json(spark: SparkSession, base_dir: str, output_dir: str | Non
     return sinks.read_history_json(spark, out)
 
 
-def publish_history_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyless messages that publishing exportable history sends to the training topic."""
-    return sinks.history_messages(exportable_history(spark, base_dir))
+def publish_history_topic(
+    spark: SparkSession, base_dir: str, brokers: str | None = None, topic: str = "training", output_dir: str | None = None
+) -> DataFrame:
+    """Publish exportable history as keyless messages and return them.
+
+    They go to a Kafka topic if ``brokers`` are given, else to a landed topic folder.
+    """
+    history = exportable_history(spark, base_dir)
+    if brokers:
+        sinks.write_history_topic(history, brokers, topic)
+        return sinks.history_messages(history)
+    out = output_dir or scratch_path(spark, "published-history")
+    sinks.history_messages(history).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 _EXPORT_CTE = """

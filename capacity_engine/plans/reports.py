@@ -52,7 +52,8 @@ def vnf_utilization_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_instances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.approx_distinct_instances(topo.flatten_topology(landed_snapshots(spark, base_dir)))
+    # A sketch counts an instance once however often it comes, so copies need not be removed.
+    return q.approx_distinct_instances(topo.flatten_topology(landed_snapshots(spark, base_dir), dedupe=False))
 
 
 def late_snapshots(spark: SparkSession, base_dir: str, lag_minutes: int = 60) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_engine.operators import models as mdl
+from capacity_engine.operators.scoring import grid_for_join
 from capacity_engine.operators.tree import DEFAULT_MAX_DEPTH
 from capacity_engine.plans.common import history_models, landed_history
 from capacity_engine.schemas import MODEL_LEAVES
@@ -130,7 +131,7 @@ def forecast_backtest(
     train = history.where(F.col("ts_ms") < split_ms)
     test = history.where((F.col("ts_ms") >= split_ms) & (F.col("ts_ms") < end_ms))
     models = history_models(train)
-    grid = mdl.leaf_grid(models.leaves)
+    grid = grid_for_join(mdl.leaf_grid(models.leaves), models.components * len(mdl.DEFAULT_TARGETS))
     # The training mean follows from the leaves: each holds its rows' mean.
     means = models.leaves.groupBy("vdu_id", "target").agg(
         (F.sum(F.col("prediction") * F.col("rows")) / F.sum("rows")).alias("train_mean")
@@ -214,11 +215,11 @@ timed_ok AS (
   FROM timed WHERE ts_ms IS NOT NULL
 ),
 examples AS (
-  SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok WHERE abs(vnfcs) < 1e12
+  SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok WHERE vnfcs IS NOT NULL
   UNION ALL
-  SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok WHERE abs(cpu) < 1e12
+  SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok WHERE cpu IS NOT NULL
   UNION ALL
-  SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok WHERE abs(memory) < 1e12
+  SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok WHERE memory IS NOT NULL
 )"""
 
 
@@ -371,9 +372,9 @@ FIT_SINGLE_TREE_SQL = (
     + HISTORY_EXAMPLES_CTES.replace(
         "FROM load_history", "FROM load_history WHERE vdu = 'edge-cache'"
     ).replace(
-        "FROM timed_ok WHERE abs(vnfcs) < 1e12", "FROM timed_ok WHERE abs(vnfcs) < 1e12 AND FALSE"
+        "FROM timed_ok WHERE vnfcs IS NOT NULL", "FROM timed_ok WHERE vnfcs IS NOT NULL AND FALSE"
     ).replace(
-        "FROM timed_ok WHERE abs(memory) < 1e12", "FROM timed_ok WHERE abs(memory) < 1e12 AND FALSE"
+        "FROM timed_ok WHERE memory IS NOT NULL", "FROM timed_ok WHERE memory IS NOT NULL AND FALSE"
     )
     + ","
     + tree_leaves_ctes()
@@ -468,11 +469,11 @@ timed_ok AS (
   FROM records WHERE ts_ms IS NOT NULL AND vdu_id IS NOT NULL
 ),
 examples AS (
-  SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok WHERE abs(vnfcs) < 1e12
+  SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok WHERE vnfcs IS NOT NULL
   UNION ALL
-  SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok WHERE abs(cpu) < 1e12
+  SELECT vdu_id, 'cpu', dow, minute, cpu FROM timed_ok WHERE cpu IS NOT NULL
   UNION ALL
-  SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok WHERE abs(memory) < 1e12
+  SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok WHERE memory IS NOT NULL
 ),"""
     + tree_leaves_ctes()
     + "\nSELECT * FROM models"

@@ -51,10 +51,11 @@ def spread(df: DataFrame) -> DataFrame:
     A large input spans many files and row groups and is already split; a
     table stored as one row group is read by one task, and row-level work
     (JSON parsing, exploding, partial aggregation) would then run on one core.
-    Only in that case the rows are redistributed round-robin.
+    Only when at least eight cores would share a split, the rows are
+    redistributed round-robin; a scan of many splits stays as it is on any cluster.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 8 <= cores:
         return df.repartition(cores)
     return df
 

@@ -88,7 +88,7 @@ def _send_batches(transport: Callable, max_workers: int):
 def with_idempotency_key(actions: DataFrame, key_cols: list[str]) -> DataFrame:
     """Add a stable key naming the decision an action carries out."""
     return actions.withColumn(
-        "idempotency_key", F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
+        "idempotency_key", F.to_json(F.array(*[F.col(c).cast("string") for c in key_cols]))
     )
 
 

@@ -50,14 +50,14 @@ def read_message_stream(
     """Streaming read of a Kafka topic, all partitions, latest offset unless asked for earliest.
 
     Progress is kept in the query's checkpoint, so a restarted query resumes
-    after the last committed batch.
+    after the last committed batch. Offsets that expired before they were read
+    stop the query with an error, unless ``failOnDataLoss`` is passed as an option.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest" if from_earliest else "latest")
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         reader = reader.option(k, v)

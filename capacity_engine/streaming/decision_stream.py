@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,7 +93,7 @@ class DecisionBatchWriter:
                 .distinct()
                 .observe(kept, F.count(F.lit(1)).alias("valid"))
             )
-            offsets.coalesce(1).write.mode("overwrite").parquet(self._part("offsets", batch_id))
+            offsets.write.mode("overwrite").parquet(self._part("offsets", batch_id))
             received = int(seen.get.get("received") or 0)
             valid_count = int(kept.get.get("valid") or 0)
             if received == 0:
@@ -204,6 +206,18 @@ def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
 
 
+def models_folder(spark: SparkSession, out_dir: str) -> str:
+    """The finished models of a stream, or the folder to write them to.
+
+    A folder without ``_SUCCESS`` is what a stopped run left behind; it is passed over.
+    """
+    base = f"{out_dir.rstrip('/')}/models"
+    for attempt in count(1):
+        path = base if attempt == 1 else f"{base}-{attempt}"
+        if path_exists(spark, f"{path}/_SUCCESS") or not path_exists(spark, path):
+            return path
+
+
 def train_and_stream(
     history: DataFrame,
     messages: DataFrame,
@@ -225,7 +239,7 @@ def train_and_stream(
     usable = history.where(F.col("vdu_id").isNotNull() & F.col("ts_ms").isNotNull())
     if usable.isEmpty():
         return None
-    models_path = f"{out_dir.rstrip('/')}/models"
+    models_path = models_folder(spark, out_dir)
     if not path_exists(spark, models_path):
         fit_history_models(usable).write.parquet(models_path)
     return start_decisions(

@@ -1,117 +1,83 @@
 """Stream jobs run to completion over landed topic tables.
 
-A landed topic table is staged as files in a folder of the run's own; the
-stream then reads that folder as a file source, micro-batch by micro-batch,
-with ``availableNow`` so the query stops when everything landed so far is
-processed. The same functions run against Kafka by passing a Kafka stream to
+The stream reads a landed topic's files where they lie, as a file source, with
+``availableNow``, so the query stops when everything landed so far is
+processed. Each job takes an ``output_dir`` that holds its checkpoint: called again with the
+same folder it goes on where it stopped, and returns the full result. The same stream
+runs against Kafka by passing a Kafka stream to
 :func:`capacity_engine.streaming.decision_stream.start_decisions`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from capacity_engine.operators import models as mdl
-from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES, landed_history
+from capacity_engine.plans.common import landed_history
 from capacity_engine.plans.decisions import SNAPSHOT_DECISION_STREAM_SQL, STREAM_BATCH_SUMMARY_SQL
 from capacity_engine.plans.training import LANDED_MODELS_CTES, TRAIN_VDU_MODELS_SQL, topic_history
-from capacity_engine.session import read_table, scratch_path
+from capacity_engine.session import scratch_path, table_path
 from capacity_engine.sources.topics import read_landed_stream
 from capacity_engine.streaming.decision_stream import (
-    start_decisions,
     stream_actions,
     stream_summary,
     train_and_stream,
 )
 
-DEFAULT_STAGE_FILES = 4
-
-
-def stage_topic(spark: SparkSession, base_dir: str, table: str, folder: str, files: int = DEFAULT_STAGE_FILES) -> str:
-    """Land a topic table as parquet files in ``folder``, ranged by offset."""
-    feed = read_table(spark, base_dir, table)
-    feed.repartitionByRange(files, "kafka_partition", "kafka_offset").write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def run_decision_stream(
-    spark: SparkSession,
-    feed_folder: str,
-    models_path: str,
-    out_dir: str,
-    horizon_minutes: int = DEFAULT_HORIZON_MINUTES,
-    max_files_per_trigger: int | None = 1,
-    transport: Callable | None = None,
-) -> None:
-    """Process every message file in ``feed_folder`` and stop."""
-    messages = read_landed_stream(spark, feed_folder, max_files_per_trigger)
-    q = start_decisions(
-        messages, models_path, out_dir, horizon_minutes, available_now=True, transport=transport
-    )
-    q.awaitTermination()
+ACTIONS = ["message_id", "vnf_id", "scale_type", "method", "url"]
+FILES_PER_BATCH = 1_000
+
 
+def landed_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed snapshot topic as a stream; the pattern also finds a topic stored as a single file."""
+    return read_landed_stream(spark, table_path(base_dir, "snapshot_feed") + "*", FILES_PER_BATCH)
 
-def _stream_with_models(spark: SparkSession, base_dir: str, models: DataFrame, name: str) -> str:
-    out = scratch_path(spark, name)
-    models.write.mode("errorifexists").parquet(f"{out}/models")
-    feed = stage_topic(spark, base_dir, "snapshot_feed", f"{out}/feed")
-    run_decision_stream(spark, feed, f"{out}/models", out)
-    return out
 
+def _decide_stream(spark: SparkSession, history: DataFrame, base_dir: str, out: str) -> None:
+    """Train once unless ``out`` has models, then decide what the topic has new; no history starts nothing."""
+    query = train_and_stream(history, landed_snapshot_stream(spark, base_dir), out, available_now=True)
+    if query is not None:
+        query.awaitTermination()
 
-def snapshot_decision_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def snapshot_decision_stream(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide the whole snapshot topic as a stream; one row per decided (message_id, vnf_id)."""
-    models = mdl.fit_history_models(landed_history(spark, base_dir))
-    out = _stream_with_models(spark, base_dir, models, "decision-stream")
-    return stream_actions(spark, out).select("message_id", "vnf_id", "scale_type", "method", "url")
+    out = output_dir or scratch_path(spark, "decision-stream")
+    _decide_stream(spark, landed_history(spark, base_dir), base_dir, out)
+    return stream_actions(spark, out).select(ACTIONS)
 
 
-def stream_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_batch_summary(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running totals of the decision stream after the whole snapshot topic."""
-    models = mdl.fit_history_models(landed_history(spark, base_dir))
-    out = _stream_with_models(spark, base_dir, models, "decision-stream-summary")
+    out = output_dir or scratch_path(spark, "decision-stream-summary")
+    _decide_stream(spark, landed_history(spark, base_dir), base_dir, out)
     return stream_summary(spark, out)
 
 
-def train_then_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_then_stream(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train once from the training topic, then decide the snapshot stream with those models.
 
     Nothing starts when the training topic yields no usable record.
     """
-    out = scratch_path(spark, "train-then-stream")
-    feed = stage_topic(spark, base_dir, "snapshot_feed", f"{out}/feed")
-    query = train_and_stream(
-        topic_history(spark, base_dir), read_landed_stream(spark, feed, 1), out, available_now=True
-    )
-    if query is None:
-        return spark.createDataFrame(
-            [], "message_id string, vnf_id string, scale_type string, method string, url string"
-        )
-    query.awaitTermination()
-    return stream_actions(spark, out).select("message_id", "vnf_id", "scale_type", "method", "url")
-
-
-def read_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the snapshot topic through a checkpointed stream into a parquet sink."""
-    out = scratch_path(spark, "snapshot-stream")
-    feed = stage_topic(spark, base_dir, "snapshot_feed", f"{out}/feed")
-    stream = read_landed_stream(spark, feed, max_files_per_trigger=1).select(
-        "kafka_partition", "kafka_offset", "value"
-    )
-    q = (
-        stream.writeStream.format("parquet")
+    out = output_dir or scratch_path(spark, "train-then-stream")
+    _decide_stream(spark, topic_history(spark, base_dir), base_dir, out)
+    return stream_actions(spark, out).select(ACTIONS)
+
+
+def read_snapshot_stream(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the snapshot topic through a checkpointed stream into a table of messages."""
+    out = output_dir or scratch_path(spark, "snapshot-stream")
+    columns = ["kafka_partition", "kafka_offset", "value"]
+    query = (
+        landed_snapshot_stream(spark, base_dir)
+        .select(columns)
+        .writeStream.format("parquet")
         .option("path", f"{out}/messages")
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/messages").select(
-        F.col("kafka_partition"), F.col("kafka_offset"), F.col("value")
-    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/messages").select(columns)
 
 
 # Reference SQL of the replayed stream jobs (DuckDB; tables as views by name).
