@@ -27,13 +27,17 @@ def test_reject_reasons(spark):
         (5, "[]"),
         (6, "junk"),
         (7, json.dumps([{k: v for k, v in _row("a", "1").items() if k != "vnfcCount"} | {"vnfc_count": 4}])),
+        (8, json.dumps([_row("a", "1", flavors="[s,m]")])),
+        (9, json.dumps([_row("a", "1")]) + " trailing"),
+        (10, json.dumps([_row("a", "1", flavors=None)])),
     ]
     df = spark.createDataFrame(msgs, "kafka_offset bigint, value string")
     rows, quarantine = decode_decision_messages(df)
     reasons = {r.kafka_offset: r.reason for r in quarantine.collect()}
-    assert reasons == {1: "not_array", 2: "flavors_not_array", 3: "bad_scale_type", 4: "bad_scale_type", 6: "not_array"}
+    assert reasons == {1: "not_array", 2: "flavors_not_array", 3: "bad_scale_type", 4: "bad_scale_type", 6: "not_array",
+                       8: "flavors_not_array", 9: "not_array"}
     got = {(r.kafka_offset, r.element): r for r in rows.collect()}
-    assert set(got) == {(0, 0), (0, 1), (7, 0)}
+    assert set(got) == {(0, 0), (0, 1), (7, 0), (10, 0)}
     assert got[(7, 0)].vnfcCount is None and got[(0, 1)].vduid == "b"
 
 

@@ -91,10 +91,10 @@ def test_dispatch_sends_each_action_once(spark, sf001):
     out = dispatch_once(spark, actions, transport, ["message_id", "vnf_id"], f"{work}/outcomes")
     again = dispatch_once(spark, actions, transport, ["message_id", "vnf_id"], f"{work}/outcomes")
     got = {r.idempotency_key: (r.status, r.error) for r in again.collect()}
-    assert got == {"m1/v1": (200, None), "m1/v2": (None, "missing url")}
+    assert got == {'["m1","v1"]': (200, None), '["m1","v2"]': (None, "missing url")}
     assert out.count() == 2
-    assert sorted(os.listdir(log_dir)) == ["m1_v1"]
-    with open(os.path.join(log_dir, "m1_v1")) as fh:
+    assert sorted(os.listdir(log_dir)) == ['["m1","v1"]']
+    with open(os.path.join(log_dir, '["m1","v1"]')) as fh:
         assert fh.read() == "GET http://scale.test/v1/up\n"
 
 
