@@ -16,7 +16,7 @@ from capacity_engine.operators.scoring import grid_for_join
 from capacity_engine.operators.tree import DEFAULT_MAX_DEPTH
 from capacity_engine.plans.common import history_models, landed_history
 from capacity_engine.schemas import MODEL_LEAVES
-from capacity_engine.session import read_table, scratch_path
+from capacity_engine.session import path_exists, read_table, scratch_path
 from capacity_engine.sources.history_messages import (
     parse_history_messages as decode_history,
 )
@@ -163,20 +163,27 @@ def parse_history_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_training_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the whole training topic, write the typed history and the quarantine.
 
-    Both tables go to a new folder (or ``output_dir``); a rerun into the same
-    folder stops with an error, so it never adds rows twice or deletes earlier
-    output. Returns the written history.
+    Called again with the same folder, it adds only messages that a table does not hold yet, so
+    it takes in new offsets and completes an interrupted run. Returns the written history.
     """
     out = output_dir or scratch_path(spark, "landed-history")
     feed = landed_messages(read_table(spark, base_dir, "train_feed")).select(
         "kafka_partition", "kafka_offset", "value"
     )
-    history = decode_history(feed)
-    history.write.mode("errorifexists").parquet(f"{out}/history")
-    quarantined_history_messages(feed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    _append_new_messages(spark, decode_history(feed), f"{out}/history")
+    _append_new_messages(spark, quarantined_history_messages(feed), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/history")
 
 
+def _append_new_messages(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows of messages that the table at ``path`` does not hold yet."""
+    offsets = ["kafka_partition", "kafka_offset"]
+    if path_exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select(offsets).distinct()
+        rows = rows.join(held, offsets, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def topic_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed history decoded from the training topic: usable records only."""
     feed = landed_messages(read_table(spark, base_dir, "train_feed")).select("kafka_offset", "value")
@@ -383,11 +390,9 @@ FIT_SINGLE_TREE_SQL = (
 
 READ_TRAINING_TOPIC_SQL = "SELECT kafka_partition, kafka_offset, value FROM train_feed"
 
-# Fit on examples before the split, score examples in [split, end) through the
-# leaf ranges, and compare with the training mean.
-FORECAST_BACKTEST_SQL = (
-    "WITH"
-    + HISTORY_EXAMPLES_CTES.replace(
+# Every example with its time, as ``all_examples``.
+DATED_EXAMPLES_CTES = (
+    HISTORY_EXAMPLES_CTES.replace(
         "examples AS (", "all_examples AS ("
     ).replace(
         "SELECT vdu_id, 'vnfcs' AS target, dow, minute, vnfcs AS label FROM timed_ok",
@@ -399,6 +404,13 @@ FORECAST_BACKTEST_SQL = (
         "SELECT vdu_id, 'memory', dow, minute, memory FROM timed_ok",
         "SELECT vdu_id, ts_ms, 'memory', dow, minute, memory FROM timed_ok",
     )
+)
+
+# Fit on examples before the split, score examples in [split, end) through the
+# leaf ranges, and compare with the training mean.
+FORECAST_BACKTEST_SQL = (
+    "WITH"
+    + DATED_EXAMPLES_CTES
     + """,
 examples AS (SELECT vdu_id, target, dow, minute, label FROM all_examples WHERE ts_ms < 1790467200000),
 test AS (SELECT * FROM all_examples WHERE ts_ms >= 1790467200000 AND ts_ms < 1791072000000),"""

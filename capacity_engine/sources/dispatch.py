@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capacity_engine.session import path_exists
+
 # Sending runs in Python workers; ship this module by value so they need
 # nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +30,9 @@ OUTCOME_SCHEMA = (
     "idempotency_key string, method string, url string, status int, error string, sent_ms bigint"
 )
 
+# Offsets of a topic partition whose outcomes are stored together.
+OFFSETS_PER_BLOCK = 100_000
+
 
 class HttpTransport:
     """Sends one request per action with the standard library client."""
@@ -55,7 +60,7 @@ def dry_run_transport(method: str, url: str, idempotency_key: str) -> tuple[int
     return None, "not sent: dry run"
 
 
-def _send_batches(transport: Callable, max_workers: int):
+def _send_batches(transport: Callable, max_workers: int, also: Sequence[str] = ()):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max_workers) as pool:
             for pdf in batches:
@@ -79,6 +84,7 @@ def _send_batches(transport: Callable, max_workers: int):
                         "status": pd.array([r[0] for r in results], dtype="Int32"),
                         "error": [r[1] for r in results],
                         "sent_ms": int(time.time() * 1000),
+                        **{c: pdf[c] for c in also},
                     }
                 )
 
@@ -107,6 +113,24 @@ def dispatch(
     return keyed.mapInPandas(_send_batches(transport, max_workers), schema=OUTCOME_SCHEMA)
 
 
+def _in_spans(spans: list) -> Column:
+    """Whether a row lies in one of the (topic_partition, first block, last block) spans."""
+    near = F.lit(False)
+    for partition, first, last in spans:
+        near = near | ((F.col("topic_partition") == partition) & F.col("offset_block").between(first, last))
+    return near
+
+
+def outcomes_near(outcomes: DataFrame, actions: DataFrame) -> DataFrame:
+    """The outcomes whose messages lie in the actions' own offset ranges.
+
+    Both tables have topic_partition and offset_block. Outcomes are stored by them, so only
+    matching folders are read. One range per topic partition reaches the driver.
+    """
+    spans = actions.groupBy("topic_partition").agg(F.min("offset_block"), F.max("offset_block")).collect()
+    return outcomes.where(_in_spans(spans))
+
+
 def dispatch_once(
     spark: SparkSession,
     actions: DataFrame,
@@ -116,8 +140,6 @@ def dispatch_once(
     max_workers: int = 8,
 ) -> DataFrame:
     """Send only actions whose idempotency key has no outcome yet; append the new outcomes."""
-    from capacity_engine.session import path_exists
-
     keyed = with_idempotency_key(actions, key_cols)
     if path_exists(spark, outcomes_path):
         done = spark.read.parquet(outcomes_path).select("idempotency_key")
@@ -127,3 +149,33 @@ def dispatch_once(
     )
     outcomes.write.mode("append").parquet(outcomes_path)
     return spark.read.parquet(outcomes_path)
+
+
+def dispatch_stream_batch(
+    spark: SparkSession,
+    actions: DataFrame,
+    transport: Callable[[str, str, str], tuple[int | None, str | None]],
+    outcomes_path: str,
+    max_workers: int = 8,
+) -> None:
+    """Send a micro-batch's actions that have no outcome yet, reading only outcomes of its own offsets.
+
+    ``actions`` has message_id (``<partition>-<offset>``), vnf_id, method and url. Outcomes are
+    stored by topic partition and block of offsets, so the work does not grow with the log.
+    """
+    offset = F.split("message_id", "-")
+    placed = with_idempotency_key(actions, ["message_id", "vnf_id"]).select(
+        "idempotency_key",
+        "method",
+        "url",
+        offset[0].cast("int").alias("topic_partition"),
+        F.floor(offset[1].cast("bigint") / OFFSETS_PER_BLOCK).alias("offset_block"),
+    )
+    if path_exists(spark, outcomes_path):
+        done = outcomes_near(spark.read.parquet(outcomes_path), placed).select("idempotency_key")
+        placed = placed.join(done, "idempotency_key", "left_anti")
+    places = ["topic_partition", "offset_block"]
+    sent = placed.mapInPandas(
+        _send_batches(transport, max_workers, places), schema=f"{OUTCOME_SCHEMA}, topic_partition int, offset_block bigint"
+    )
+    sent.write.mode("append").partitionBy(*places).parquet(outcomes_path)

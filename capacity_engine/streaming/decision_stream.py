@@ -15,7 +15,7 @@ Layout of ``out_dir``::
     actions/batch_id=N/      decided services of batch N with flags and url
     offsets/batch_id=N/      (kafka_partition, kafka_offset) of valid messages
     summary/batch_id=N/      one row of counts per batch (side output)
-    outcomes/                one row per sent action, keyed for idempotency
+    outcomes/                one row per sent action, by topic partition and block of offsets
     checkpoint/              the streaming query's checkpoint
 """
 
@@ -37,7 +37,7 @@ from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES
 from capacity_engine.plans.decisions import ACTION_COLUMNS, decide_on_grid
 from capacity_engine.sources import snapshots as snap
 from capacity_engine.session import path_exists
-from capacity_engine.sources.dispatch import dispatch_once
+from capacity_engine.sources.dispatch import dispatch_stream_batch
 
 DEFAULT_TRIGGER_MS = 2_000
 SUMMARY_COLUMNS = ["received", "valid", "reactive_up", "predictive_up", "down"]
@@ -119,9 +119,7 @@ class DecisionBatchWriter:
         decided.write.mode("overwrite").parquet(self._part("actions", batch_id))
         if self.transport is not None:
             written = spark.read.parquet(self._part("actions", batch_id))
-            dispatch_once(
-                spark, written, self.transport, ["message_id", "vnf_id"], f"{self.out_dir}/outcomes"
-            )
+            dispatch_stream_batch(spark, written, self.transport, f"{self.out_dir}/outcomes")
         return {k: int(v or 0) for k, v in obs.get.items()}
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from capacity_engine.plans import calendar as cal_jobs
-from capacity_engine.plans import decisions, dispatch_side, generation, reports, training
-from capacity_engine.streaming import replay
+from capacity_engine.plans import decisions, dispatch_side, follow_up, generation, reports, training
+from capacity_engine.streaming import replay, service_state
 from tests.conftest import assert_same_rows, run_duckdb
 
 CASES = [
@@ -69,6 +69,14 @@ CASES = [
     (reports.shared_vdu_ids, reports.SHARED_VDU_IDS_SQL),
     (reports.vnf_utilization_rollup, reports.VNF_UTILIZATION_ROLLUP_SQL),
     (reports.model_coverage_gaps, reports.MODEL_COVERAGE_GAPS_SQL),
+    (follow_up.action_outcomes_report, follow_up.ACTION_OUTCOMES_REPORT_SQL),
+    (follow_up.undelivered_actions, follow_up.UNDELIVERED_ACTIONS_SQL),
+    (follow_up.scaling_effect, follow_up.SCALING_EFFECT_SQL),
+    (follow_up.provisioning_gap, follow_up.PROVISIONING_GAP_SQL),
+    (follow_up.model_drift, follow_up.MODEL_DRIFT_SQL),
+    (follow_up.dead_letter_messages, follow_up.DEAD_LETTER_MESSAGES_SQL),
+    (follow_up.history_from_snapshots, follow_up.HISTORY_FROM_SNAPSHOTS_SQL),
+    (service_state.latest_service_state, follow_up.LATEST_SERVICE_STATE_SQL),
 ]
 
 
@@ -101,6 +109,14 @@ ODD_CASES = [
         "decision_counts_per_vnf",
         "time_spine",
         "forecast_instant",
+        "action_outcomes_report",
+        "undelivered_actions",
+        "scaling_effect",
+        "provisioning_gap",
+        "model_drift",
+        "dead_letter_messages",
+        "history_from_snapshots",
+        "latest_service_state",
     }
 ]
 

@@ -12,7 +12,7 @@ from capacity_engine.operators.models import fit_history_models
 from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES, history_models, landed_history
 from capacity_engine.plans.decisions import decide
 from capacity_engine.session import read_table
-from capacity_engine.sources.dispatch import dispatch_once
+from capacity_engine.sources.dispatch import dispatch_once, dispatch_stream_batch, outcomes_near
 from capacity_engine.sources.snapshots import parse_snapshot_messages
 from capacity_engine.sources.topics import landed_messages, read_landed_stream
 from capacity_engine.streaming.decision_stream import start_decisions, stream_actions, stream_summary
@@ -105,3 +105,23 @@ def test_stored_models_give_the_batch_decisions(spark, sf001):
     training.fit_vdu_models(spark, sf001, output_dir=f"{work}/models")
     reused = decisions.decide_with_stored_models(spark, sf001, f"{work}/models", output_dir=f"{work}/out")
     assert _rows(reused) == _rows(decisions.batch_scaling_decisions(spark, sf001))
+
+
+def test_stream_batches_send_once_and_read_only_their_own_offsets(spark):
+    work = tempfile.mkdtemp(prefix="stream-dispatch-")
+    columns = "message_id string, vnf_id string, method string, url string"
+    first = spark.createDataFrame([("0-5", "v", "GET", "u"), ("1-5", "v", "GET", "u")], columns)
+    later = spark.createDataFrame([("0-5", "v", "GET", "u"), ("0-900000", "v", "GET", "u")], columns)
+
+    def answer(method, url, key):
+        """A fake transport: nothing is sent."""
+        return 200, None
+
+    for batch in (first, first, later, later):
+        dispatch_stream_batch(spark, batch, answer, f"{work}/outcomes")
+    log = spark.read.parquet(f"{work}/outcomes")
+    assert sorted(r.idempotency_key for r in log.collect()) == ['["0-5","v"]', '["0-900000","v"]', '["1-5","v"]']
+    near = outcomes_near(log, spark.createDataFrame([(0, 8), (0, 9)], "topic_partition int, offset_block bigint"))
+    assert [r.idempotency_key for r in near.collect()] == ['["0-900000","v"]']
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "offset_block" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
