@@ -7,10 +7,11 @@ agree in at least ``least_matches`` coordinates must meet under one of a documen
 pairs, so that only these are posted, and pairs that nobody shares need no posting at all:
 nearly all documents without near copies drop out here.
 
-Documents that meet form a neighbourhood. Inside it, matching coordinates are counted for each pair,
-pairs with enough of them are confirmed on their full shingle sets, and only the links that hold the
-group together leave the task. A large neighbourhood is compared block by block, so
-that no task sees more than ``2 * BLOCK_ROWS`` documents of it.
+Under each pair, matching coordinates are counted between documents: first with one of them, which settles
+most groups of copies at once, then between those that differ from it and all others. Documents with enough
+matches form a neighbourhood. Inside it, pairs are confirmed on their full shingle sets, and only the links
+that hold the group together leave the task. Long lists and large neighbourhoods are compared block by
+block, so that no task sees more than about ``2 * BLOCK_ROWS`` documents at once.
 """
 
 from __future__ import annotations
@@ -57,13 +58,13 @@ def shingle_sets(texts: pa.StringArray, shingle_words: int) -> Iterator[np.ndarr
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Per coordinate the smallest of the shingles' hashes, cut to 32 bits."""
+    """Per coordinate the smallest of the shingles' hashes."""
     keys = scramble(np.arange(1, COORDINATES + 1, dtype=np.uint64))
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         own = (shingles[start : start + 4096, None] ^ keys) * (keys | np.uint64(1))
         np.minimum(least, own.min(0), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return least.view(np.int64)
 
 
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -84,15 +85,14 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_hash long, signature array<int>"
+        sketch, "doc_id long, n_shingles long, set_hash long, signature array<long>"
     )
 
 
 def _neighbourhoods(sets: DataFrame, matches: int) -> DataFrame:
-    """``id, component`` of the documents that meet another one under one of their rarest coordinate-value pairs."""
-    value = F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    """``id, component`` of the documents that agree with another one in ``matches`` coordinates, directly or in steps."""
     postings = sets.select("id", F.posexplode("signature").alias("place", "value")).select(
-        "id", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(value).alias("pair")
+        "id", F.xxhash64("place", "value").alias("pair")
     )
     shared = materialize(postings.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1"), "shared-pairs")
     # Of a document's pairs, those that nobody shares are the rarest, and they take the first places.
@@ -104,11 +104,77 @@ def _neighbourhoods(sets: DataFrame, matches: int) -> DataFrame:
         .select("id", F.explode(F.expr(f"slice(pairs, 1, size(pairs) - {matches - 1})")).alias("post"))
     )
     posted = materialize(rarest.select("id", F.col("post.pair").alias("pair")), "posted-pairs")
-    firsts = materialize(
-        posted.groupBy("pair").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1"), "first-posted"
+    lists = materialize(
+        posted.groupBy("pair").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "posting-lists"
     )
-    met = posted.join(firsts, "pair").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    return connected_components(met)
+    met = posted.join(lists, "pair").where("id != first")
+    signatures = sets.select("id", "signature")
+    agreeing = F.size(F.filter(F.zip_with("signature", "first_signature", lambda own, other: own == other), lambda same: same))
+    compared = materialize(
+        met.select("id", "first")
+        .distinct()
+        .join(signatures, "id")
+        .join(signatures.select(F.col("id").alias("first"), F.col("signature").alias("first_signature")), "first")
+        .select("id", "first", (agreeing >= matches).alias("alike")),
+        "compared-with-first",
+    )
+    links = compared.where("alike").select(F.col("id").alias("a"), F.col("first").alias("b"))
+
+    # Whoever differs from the first of a list may still be like others in it.
+    others = met.where("n > 2").join(compared.where("NOT alike"), ["id", "first"]).select("pair", "id")
+    others = materialize(others, "unlike-first")
+    grids = others.groupBy("pair").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asked_blocks"))
+    grids = materialize(
+        grids.join(lists, "pair").select("pair", "asked_blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")),
+        "list-blocks",
+    )
+
+    def in_cells(rows: DataFrame, asked: bool) -> DataFrame:
+        """Each row in its own block of one side, once for every block of the other side."""
+        own, other = ("asked_blocks", "blocks") if asked else ("blocks", "asked_blocks")
+        return (
+            rows.join(grids, "pair")
+            .join(signatures, "id")
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(
+                "pair",
+                F.col("other" if asked else "own").alias("block"),
+                F.col("own" if asked else "other").alias("asked_block"),
+                F.lit(asked).alias("asked"),
+                "id",
+                "signature",
+            )
+        )
+
+    cells = in_cells(posted, asked=False).unionByName(in_cells(others, asked=True))
+    more = cells.groupBy("pair", "block", "asked_block").applyInPandas(
+        lambda group: likely_links(group, matches), "a long, b long"
+    )
+    return connected_components(materialize(links.unionByName(more), "likely-links"))
+
+
+def holding_links(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Links ``a, b`` that hold together what the symmetric matrix ``linked`` connects, in steps; no more than ids."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(ids))
+    while True:
+        least = np.where(linked, label, len(ids)).min(1, initial=len(ids))
+        if (least == label).all():
+            break
+        label = least
+    hung = label != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[hung], "b": ids[label[hung]]}, dtype="int64")
+
+
+def likely_links(group: pd.DataFrame, matches: int) -> pd.DataFrame:
+    """Links between the ``asked`` documents of a group and others that agree in ``matches`` coordinates."""
+    coordinates = np.stack(group["signature"])
+    asked = group["asked"].to_numpy()
+    linked = np.zeros((len(group), len(group)), bool)
+    agreeing = sum((own[asked][:, None] == own[None]).astype(np.uint8) for own in coordinates.T)
+    linked[asked] = agreeing >= matches
+    return holding_links(group["id"].to_numpy(), linked | linked.T)
 
 
 def confirmed_links(group: pd.DataFrame, matches: int, percent: int) -> pd.DataFrame:
@@ -135,16 +201,7 @@ def confirmed_links(group: pd.DataFrame, matches: int, percent: int) -> pd.DataF
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     linked &= (candidate | candidate.T)[np.ix_(rows, rows)]
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(rows))
-    while True:
-        least = np.where(linked, label, len(rows)).min(1)
-        if (least == label).all():
-            break
-        label = least
-    ids = group["id"].to_numpy()[rows]
-    hung = label != np.arange(len(rows))
-    return pd.DataFrame({"a": ids[hung], "b": ids[label[hung]]})
+    return holding_links(group["id"].to_numpy()[rows], linked)
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

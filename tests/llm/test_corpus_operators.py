@@ -43,7 +43,11 @@ def make_texts() -> list[str | None]:
         words[draw.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
     long = " ".join(draw.choices(vocabulary, k=9000))
-    return [*texts, None, "", "  \t\n ", "one", "Two words", "a  b\n\nc\x0bd\x1ce", "<|endoftext|> <s> 漢字 🙂", "x" * 5000, long, long]
+    chain = [draw.choices(vocabulary, k=100)]  # each like the next one, the first unlike the last
+    for start in range(0, 96, 4):
+        chain.append([*chain[-1][:start], *draw.choices(vocabulary, k=4), *chain[-1][start + 4 :]])
+    odd = [None, "", "  \t\n ", "one", "Two words", "a  b\n\nc\x0bd\x1ce", "<|endoftext|> <s> 漢字 🙂", "x" * 5000, long, long]
+    return [*texts, *odd, *map(" ".join, chain)]
 
 
 TEXTS = make_texts()
