@@ -31,6 +31,7 @@ from capacity_engine.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 CACHED_WORDS = 600_000
+CLOSING_MARKS = tuple(".,;:!?")
 PRICE_ROUNDS = 200
 PRICE_STEP = 0.3
 ROWS_PER_CELL = 1024
@@ -40,24 +41,44 @@ PIECE_COLUMNS = ("piece", "start", "length", "ids_crc32")
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, put together from remembered words.
 
-    Holds for tokenizers that never join characters across a space or line end.
+    Holds for tokenizers that never join characters across a space or line end. Where the tokenizer
+    also keeps letters and closing punctuation apart and ignores case, "Word," costs no more than "word" did.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words: dict[str, bytes] = {}
+        self._learn({"Word,", "word", ","})
+        self.has_parts = self.words["Word,"] == self.words["word"] + self.words[","]
+
+    def _learn(self, words: set[str]) -> None:
+        new = list(words - self.words.keys())
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
+        new = set().union(*split) - self.words.keys()
+        if self.has_parts:
+            parts = {word: _parts(word) for word in new}
+            self._learn({part for own in parts.values() for part in own})
+            self.words.update((word, b"".join(map(self.words.__getitem__, own))) for word, own in parts.items())
+        else:
+            self._learn(new)
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word in lower case and the punctuation mark that closes it; words of other kinds stay whole."""
+    stem, mark = (word[:-1], (word[-1],)) if word[-1:] in CLOSING_MARKS else (word, ())
+    if not stem.isalpha():
+        return (word,)
+    return (stem.lower() if stem.isascii() else stem, *mark)
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
     """One encoder for each Python worker, which keeps its remembered words from task to task."""
