@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 from math import isqrt, prod
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ DAYS = date(2100, 1, 1).toordinal() - FIRST_DAY
 LOWER, UPPER, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef"
 
 HAS_DIGIT = re.compile(r"\d")
+IN_GROUPS = re.compile(r"\w{4,}(?:[ -]\w{4,})*(?:[ -]\w{1,3})?")
 
 Permute = Callable[[int, int], int]
 
@@ -174,6 +176,13 @@ FORMATS: dict[str, tuple[str, Callable[[re.Match, Permute], str | None]]] = {
 }
 
 
+def shorter_matches(match: re.Match) -> Iterator[re.Match]:
+    """Matches from the same start that end at an earlier separator, longest first."""
+    for separator in reversed([*re.finditer("[ -]", match[0])]):
+        if shorter := match.re.fullmatch(match.string, match.start(), match.start() + separator.start()):
+            yield shorter
+
+
 class Pseudonymizer:
     """Replaces values of all formats under one key."""
 
@@ -189,12 +198,22 @@ class Pseudonymizer:
         for name, pattern, replace in self.formats:
             if not {"email": "@" in text, "credential": "=" in text or ":" in text}.get(name, has_digit):
                 continue  # most texts hold nothing of the kind, and this is much faster to see
-            for match in pattern.finditer(text):
+            at = tried = 0
+            while match := pattern.search(text, at):
+                at = match.end()
                 if any(match.start() < stop and start < match.end() for start, stop in taken):
                     continue
-                if (new := replace(match, lambda value, size: feistel(value, size, self.key))) is not None:
-                    taken.append(match.span())
-                    found[match.start()] = (match.end(), name, new)
+                # Another number beside the value, such as a card's expiry date, may have been taken for a part of it.
+                # Only usual groups count then: phone numbers in a row would too often pass a check by chance.
+                whole = [match] if match.start() >= tried else []
+                for own in chain(whole, filter(lambda m: IN_GROUPS.fullmatch(m[0]), chain([match], shorter_matches(match)))):
+                    if (new := replace(own, lambda value, size: feistel(value, size, self.key))) is not None:
+                        taken.append(own.span())
+                        found[own.start()] = (own.end(), name, new)
+                        at = own.end()
+                        break
+                else:
+                    at, tried = match.start() + 1, max(tried, match.end())
         parts, at = [], 0
         for start, (stop, _, new) in sorted(found.items()):
             parts += [text[at:start], new]

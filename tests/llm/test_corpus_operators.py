@@ -272,6 +272,27 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert pseudonyms.pseudonymize(empty, "key").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("", "4111 1111 1111 1111", " 12/27"),
+        ("", "4111 1111 1111 1111", " 123"),
+        ("", "4111-1111-1111-1111", " 12-27 123"),
+        ("", "4111111111111111", " 12/27"),
+        ("", "3782 822463 10005", " 1234"),
+        ("3 ", "4111 1111 1111 1111", ""),
+        ("3100 ", "4111 1111 1111 1111", " 7"),
+        ("", "BE68 5390 0754 7034", " 2024"),
+    ],
+)
+def test_values_beside_other_numbers_are_replaced(before, value, after):
+    # Card and account numbers are well-known test numbers, the rest is made up for the test.
+    text, spans = pseudonyms.Pseudonymizer("key").replace(before + value + after)
+    assert [(x["start"], x["length"]) for x in spans] == [(len(before), len(value))]
+    assert text.startswith(before) and text.endswith(after) and value not in text
+    assert text[len(before) :][: len(value)] == pseudonyms.Pseudonymizer("key").replace(value)[0]
+
+
 def test_license_notices_with_places(spark, empty):
     mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200)
     texts = [
