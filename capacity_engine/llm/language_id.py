@@ -174,6 +174,11 @@ def train_network(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNe
     return network
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row: the language with the highest mean over all windows.
 
@@ -184,7 +189,6 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     if network is None:
         return docs.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     names = [f.name for f in docs.schema]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +205,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
             )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.withColumn("_has_letter", has_letter).mapInArrow(judged, f"{schema}, lang_pred string, score double")
+    return docs.withColumn("_has_letter", has_letter("text")).mapInArrow(judged, f"{schema}, lang_pred string, score double")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -18,10 +18,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which the network, trained on the labelled ones, recognizes no language."""
-    judged = language_id.identify(
-        docs.withColumnsRenamed({"score": "_own_score", "lang_pred": "_own_pred"}), language_id.train_network(docs)
-    )
+    """Drop documents in which the network, trained on the labelled ones, recognizes no language.
+
+    Without any label there is no network, and every document that has a letter is kept.
+    """
+    network = language_id.train_network(docs)
+    if network is None:
+        return docs.where(language_id.has_letter("text"))
+    judged = language_id.identify(docs.withColumnsRenamed({"score": "_own_score", "lang_pred": "_own_pred"}), network)
     kept = judged.where((judged["lang_pred"] != language_id.UNDETERMINED) & (judged["score"] >= LEAST_LANGUAGE_SCORE))
     return kept.drop("lang_pred", "score").withColumnsRenamed({"_own_score": "score", "_own_pred": "lang_pred"})
 

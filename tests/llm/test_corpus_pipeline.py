@@ -28,3 +28,12 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     assert stages["near copies"] == clean - {0} | {200}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == stages["source mix"]
+
+
+def test_documents_without_any_language_label_are_kept(spark, tmp_path):
+    texts = ["one text", "ein anderer", "漢字", "12 34", "", None]
+    docs = spark.createDataFrame([(i, text, None, "s") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2}
