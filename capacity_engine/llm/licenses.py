@@ -3,7 +3,7 @@
 Templates are cut into overlapping runs of ``RUN_WORDS`` words, and of every few
 neighbouring runs the one with the smallest hash is kept: the fingerprint. Texts are
 treated alike, so that any ``RUN_WORDS + WINDOW - 1`` words in common with a template share
-a fingerprint. The inverted index of the templates' fingerprints names the candidates and where
+a fingerprint. Templates with fewer words are looked up at every run of the text. The inverted index of the templates' fingerprints names the candidates and where
 they would lie in the text; an alignment in a narrow band around that place then
 tells how much of the template is there, and from where to where.
 """
@@ -28,6 +28,7 @@ LEAST_COVERAGE = 0.8
 
 #: License identifier and the wording of a notice. A license may have several.
 TEMPLATES = [
+    ("All rights reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "Apache-2.0",
@@ -102,20 +103,24 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [hash_words(pa.array([text]), letters_only=True).hashes for _, text in templates]
-        places = defaultdict(list)
+        places, short = defaultdict(list), set()
         for number, words in enumerate(self.words):
             runs = combine(words, RUN_WORDS)
-            for place in winnow(runs):
+            is_short = len(words) < RUN_WORDS + WINDOW - 1
+            for place in range(len(runs)) if is_short else winnow(runs):
                 places[int(runs[place])].append((number, int(place)))
+                if is_short:
+                    short.add(int(runs[place]))
         self.places = dict(places)
         self.fingerprints = np.array(sorted(places), np.uint64)
+        self.short = np.array(sorted(short), np.uint64)
 
     def scan(self, texts: pa.StringArray) -> Iterator[tuple[int, str, float, int, int]]:
         """Row, license, coverage and byte range of every notice in a column of texts."""
         words = hash_words(texts, letters_only=True)
         runs = combine(words.hashes, RUN_WORDS)
         chosen = winnow(runs)
-        chosen = chosen[np.isin(runs[chosen], self.fingerprints)]
+        chosen = np.union1d(chosen[np.isin(runs[chosen], self.fingerprints)], np.flatnonzero(np.isin(runs, self.short)))
         rows = np.searchsorted(words.first, chosen, "right") - 1
         candidates = {
             (int(row), number, (int(place) - at - int(words.first[row])) // BAND)

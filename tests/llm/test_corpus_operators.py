@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -311,5 +312,13 @@ def test_license_notices_with_places(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_short_notices_are_found_wherever_they_stand():
+    texts = [" ".join(["word"] * (i % 7) + [f"w{i}", f"All rights reserved. x{i}", f"y{i} z{i}"]) for i in range(60)]
+    found = list(licenses.TemplateIndex(licenses.TEMPLATES).scan(pa.array(texts)))
+    assert [(row, name, texts[row][start:stop]) for row, name, _, start, stop in found] == [
+        (i, "All rights reserved", "All rights reserved") for i in range(60)
+    ]
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.dirname(tokenizer_file("x")) == os.environ["TOKENIZER_DIR"].rstrip("/")
