@@ -1,86 +1,163 @@
-"""License notices in texts, found by winnowed fingerprints and confirmed by alignment.
-
-Templates are cut into overlapping runs of ``RUN_WORDS`` words, and of every few
-neighbouring runs the one with the smallest hash is kept: the fingerprint. Texts are
-treated alike, so that any ``RUN_WORDS + WINDOW - 1`` words in common with a template share
-a fingerprint. Templates with fewer words are looked up at every run of the text. The inverted index of the templates' fingerprints names the candidates and where
-they would lie in the text; an alignment in a narrow band around that place then
-tells how much of the template is there, and from where to where.
+"""License notices and whole license texts, found by shared runs of words and confirmed by alignment.
+
+What tells a license from its relatives, such as the version or the word "Lesser", is an exact
+phrase of the template: it must stand in the text word for word, with none inserted. An inverted
+index of the phrases' first ``RUN_WORDS`` words names the candidates. Templates without such a
+phrase are found by any run of ``RUN_WORDS`` words. An alignment around that place then tells how
+much of the template is there, and from where to where.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from functools import lru_cache
+from importlib import resources
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from capacity_engine.llm.batches import slices
 from capacity_engine.llm.words import combine, hash_words
 
 RUN_WORDS = 3
-WINDOW = 3
 BAND = 8
+LONG_WORDS = 60
 LEAST_COVERAGE = 0.8
 
-#: License identifier and the wording of a notice. A license may have several.
-TEMPLATES = [
-    ("All rights reserved", "All rights reserved."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    (
-        "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+#: Whole texts in the folder license_texts, and the exact phrase in each.
+WHOLE_TEXTS = {
+    "0BSD": "",
+    "Apache-2.0": "Apache License Version 2.0",
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": "endorse or promote products derived from this software",
+    "BSD-4-Clause": "advertising materials mentioning features or use of this software",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "ISC": "provided that the above copyright notice",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MIT": "this permission notice shall be included",
+    "MIT-0": "",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "OFL-1.1": "SIL Open Font License Version 1.1",
+}
+
+#: License, the opening of its text, and the whole text that the coverage refers to.
+OPENINGS = [
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "MIT",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    (
-        "GPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation",
-    ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
-    ),
-    (
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "BSD-2-Clause",
     ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "ISC",
     ),
 ]
 
+GNU_LICENSES = {
+    "GPL": ("General Public License", "GPL", ("1", "2", "3")),
+    "LGPL": ("Lesser General Public License", "LGPL", ("2", "2.1", "3")),
+    "LGPL ": ("Library General Public License", "LGPL", ("2",)),
+    "AGPL": ("Affero General Public License", "AGPL", ("1", "3")),
+    "GFDL": ("Free Documentation License", "FDL", ("1.1", "1.2", "1.3")),
+}
+CREATIVE_COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}
+
+
+def whole_text(name: str) -> str:
+    """A text of the folder license_texts with its exact phrase in braces."""
+    text = resources.files(__package__).joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+    phrase = r"[\W_]+".join(re.findall(r"\w+", WHOLE_TEXTS[name]))
+    return re.sub(phrase, r"{\g<0>}", text, count=1, flags=re.IGNORECASE) if phrase else text
+
+
+def short_notices() -> Iterator[tuple[str, str]]:
+    """License identifier and wording of the usual one-line notices, with the exact phrase in braces."""
+    yield "All rights reserved", "{All rights reserved}."
+    for wording in ("Released under {the MIT License}", "Licensed under {the MIT License}"):
+        yield "MIT", wording
+    for family, title, versions in (
+        ("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+        ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    ):
+        for version in versions:
+            for sign in ("version ", "v. ", "v", ""):
+                yield f"{family}-{version}", f"Licensed under the {{{title}, {sign}{version}}}"
+                yield f"{family}-{version}", f"subject to the terms of the {{{title}, {sign}{version}}}"
+    for family, (title, short, versions) in GNU_LICENSES.items():
+        family = family.strip()
+        published = "as published by the Free Software Foundation"
+        terms = "you can redistribute it and/or modify it under the terms of the"
+        yield family, f"This program is free software: {terms} {{GNU {title} {published}}}"
+        for version in versions:
+            name = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+            for either in ("either ", ""):
+                yield name, f"This program is free software: {terms} {{GNU {title} {published}, {either}version {version} of the License}}"
+            for number in {version, name.split("-")[1]}:
+                for kind in (f"GNU {title}, version {number}", f"GNU {title} v{number}", f"GNU {title} {number}"):
+                    yield name, f"This work is licensed under the {{{kind}}}"
+                    yield name, f"Licensed under the {{{kind}}}"
+                yield name, f"Licensed under {{version {number} of the GNU {title}}}"
+                for kind in (f"{short} v{number}", f"{short} version {number}", f"{short}v{number}"):
+                    yield name, f"{{under the {kind}}}"
+                    yield name, f"{{under the GNU {kind}}}"
+    for parts, titles in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{parts}-{version}", f"Licensed under {{CC {parts} {version}}}"
+            for title in titles:
+                yield f"CC-{parts}-{version}", f"This work is licensed under a {{Creative Commons {title} {version}}} International License"
+                yield f"CC-{parts}-{version}", f"Licensed under {{Creative Commons {title} {version}}}"
+
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash in every ``WINDOW`` neighbours; all if there are fewer."""
-    if len(hashes) <= WINDOW:
-        return np.arange(len(hashes)) if len(hashes) < WINDOW else np.array([hashes.argmin()])
-    return np.unique(sliding_window_view(hashes, WINDOW).argmin(1) + np.arange(len(hashes) - WINDOW + 1))
+#: License identifier and wording. A license may have several.
+TEMPLATES = [
+    *((name, whole_text(name)) for name in WHOLE_TEXTS),
+    (
+        "Apache-2.0",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required "
+        "by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
+        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
+        "language governing permissions and limitations under the License.",
+    ),
+    *short_notices(),
+]
 
 
 def align(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int, int]:
     """Most template words found in the text in order, and the first and last place of them.
 
-    The template's word i may lie up to ``BAND`` places from ``start + i``.
+    The template's word i may lie up to ``BAND`` places from ``start + i``. Of equal finds the last one counts.
     """
     best = {}  # text place after which to go on: matched words, first match, last match
     for i, word in enumerate(template):
@@ -92,48 +169,97 @@ def align(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int,
             options = [left, above]
             if text[place] == word:
                 options.append((slant[0] + 1, slant[1] if slant[0] else place, place))
-            left = row[place] = max(options, key=lambda x: (x[0], x[1] - x[2]))
+            left = row[place] = max(options, key=lambda x: (x[0], x[1], -x[2]))
         best = row
-    return max(best.values(), key=lambda x: (x[0], x[1] - x[2]), default=(0, -1, -1))
+    return max(best.values(), key=lambda x: (x[0], x[1] - x[2], x[1]), default=(0, -1, -1))
+
+
+def align_long(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int, int]:
+    """Like ``align`` for long templates, where words may be inserted up to a quarter of the length."""
+    slack = len(template) // 4 + BAND
+    low = max(0, start - slack)
+    near = text[low : max(0, start + len(template) + slack)]
+    if np.isin(template, near).mean() < LEAST_COVERAGE:
+        return 0, -1, -1
+    blocks = SequenceMatcher(None, template.tolist(), near.tolist(), autojunk=False).get_matching_blocks()
+    runs = [i for i, block in enumerate(blocks) if block.size >= RUN_WORDS]
+    if not runs:
+        return 0, -1, -1
+    blocks = blocks[runs[0] : runs[-1] + 1]  # single words before and after are chance
+    return sum(block.size for block in blocks), low + blocks[0].b, low + blocks[-1].b + blocks[-1].size - 1
+
+
+class Template(NamedTuple):
+    """Word hashes of a template, and from where to where its exact phrase reaches."""
+
+    license: str
+    words: np.ndarray
+    start: int
+    stop: int
+    whole: int  # words that the coverage refers to
+
+    @classmethod
+    def new(cls, name: str, wording: str, whole: str | None = None) -> Template:
+        parts = re.fullmatch(r"([^{]*)\{([^}]*)\}(.*)", wording, re.DOTALL)
+        before, exact, _ = (len(_hashes(part)) for part in parts.groups()) if parts else (0, 0, 0)
+        words = _hashes(wording)
+        return cls(name, words, before, before + exact, len(_hashes(whole)) if whole else len(words))
+
+    def find(self, text: np.ndarray, place: int, at: int) -> tuple[int, int, int]:
+        """Matched words, first and last place of the template whose word ``at`` is at ``place`` in the text."""
+        exact = self.stop - self.start
+        if not np.array_equal(text[place : place + exact], self.words[self.start : self.stop]):
+            return 0, -1, -1
+        if len(self.words) > LONG_WORDS:
+            return align_long(self.words, text, place - at)
+        if not exact:
+            return align(self.words, text, place - at)
+        before = align(self.words[: self.start], text[:place], place - at)
+        ending = self.words[self.stop :][::-1]  # backwards, so that the find nearest to the phrase is the last one
+        rest = text[place + exact :][: len(ending) + BAND][::-1]
+        after = align(ending, rest, len(rest) - len(ending))
+        last = place + exact + len(rest) - 1 - after[1] if after[0] else place + exact - 1
+        return before[0] + exact + after[0], before[1] if before[0] else place, last
+
+
+def _hashes(text: str) -> np.ndarray:
+    return hash_words(pa.array([text]), letters_only=True).hashes
 
 
 class TemplateIndex:
-    """Fingerprints of license templates with their templates and places."""
-
-    def __init__(self, templates: list[tuple[str, str]]):
-        self.names = [name for name, _ in templates]
-        self.words = [hash_words(pa.array([text]), letters_only=True).hashes for _, text in templates]
-        places, short = defaultdict(list), set()
-        for number, words in enumerate(self.words):
-            runs = combine(words, RUN_WORDS)
-            is_short = len(words) < RUN_WORDS + WINDOW - 1
-            for place in range(len(runs)) if is_short else winnow(runs):
-                places[int(runs[place])].append((number, int(place)))
-                if is_short:
-                    short.add(int(runs[place]))
+    """The runs of words by which license templates are found, with their templates and places."""
+
+    def __init__(self, templates: list[tuple[str, ...]]):
+        self.templates = [Template.new(*template) for template in templates]
+        places = defaultdict(list)
+        for number, template in enumerate(self.templates):
+            runs = combine(template.words, RUN_WORDS)
+            for place in [template.start] if template.stop else range(len(runs)):
+                places[int(runs[place])].append((number, place))
         self.places = dict(places)
-        self.fingerprints = np.array(sorted(places), np.uint64)
-        self.short = np.array(sorted(short), np.uint64)
+        self.runs = np.array(sorted(places), np.uint64)
 
     def scan(self, texts: pa.StringArray) -> Iterator[tuple[int, str, float, int, int]]:
         """Row, license, coverage and byte range of every notice in a column of texts."""
         words = hash_words(texts, letters_only=True)
         runs = combine(words.hashes, RUN_WORDS)
-        chosen = winnow(runs)
-        chosen = np.union1d(chosen[np.isin(runs[chosen], self.fingerprints)], np.flatnonzero(np.isin(runs, self.short)))
+        chosen = np.flatnonzero(np.isin(runs, self.runs))
         rows = np.searchsorted(words.first, chosen, "right") - 1
-        candidates = {
-            (int(row), number, (int(place) - at - int(words.first[row])) // BAND)
-            for row, place in zip(rows, chosen)
-            for number, at in self.places[int(runs[place])]
-        }
-        found = defaultdict(list)
-        for row, number, diagonal in candidates:
+        found, tried = defaultdict(list), set()
+        for row, place in zip(rows.tolist(), chosen.tolist()):
             own = slice(words.first[row], words.first[row + 1])
-            matched, first, last = align(self.words[number], words.hashes[own], diagonal * BAND + BAND // 2)
-            if matched >= LEAST_COVERAGE * len(self.words[number]):
-                start, stop = words.starts[own][first] - words.row_bytes[row], words.ends[own][last] - words.row_bytes[row]
-                found[row].append((matched, matched / len(self.words[number]), self.names[number], int(start), int(stop)))
+            for number, at in self.places[int(runs[place])]:
+                template = self.templates[number]
+                start = place - int(words.first[row])
+                if not template.stop:  # neighbouring runs lead to the same alignment
+                    key = row, number, (start - at) // BAND
+                    if key in tried:
+                        continue
+                    tried.add(key)
+                matched, first, last = template.find(words.hashes[own], start, at)
+                if matched and matched >= LEAST_COVERAGE * len(template.words):
+                    begin, end = words.starts[own][first] - words.row_bytes[row], words.ends[own][last] - words.row_bytes[row]
+                    found[row].append((matched, matched / template.whole, template.license, int(begin), int(end)))
         for row, notices in sorted(found.items()):
             kept: list[tuple[int, int]] = []
             for _, coverage, name, start, stop in sorted(notices, key=lambda x: (-x[0], -x[1], x[2:])):
@@ -142,18 +268,24 @@ class TemplateIndex:
                     yield row, name, coverage, start, stop
 
 
+@lru_cache(maxsize=2)
+def _index(templates: tuple[tuple[str, ...], ...]) -> TemplateIndex:
+    """One index for each Python worker."""
+    return TemplateIndex(list(templates))
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per notice: ``doc_id, license, coverage, start, length``, the place in characters of the text.
 
     ``docs`` has ``doc_id, text``; other columns are ignored. Of notices that overlap, the one with
     the most matched words counts. Null and empty texts have none; repeated rows give
     repeated notices, and an empty table none. ``templates`` are pairs of license and wording of
-    at least ``RUN_WORDS`` words.
+    at least ``RUN_WORDS`` words; a part in braces, again of as many words, must stand in the text exactly.
     """
-    templates = templates or TEMPLATES
+    templates = templates or [*TEMPLATES, *((name, text, whole_text(whole)) for name, text, whole in OPENINGS)]
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TemplateIndex(templates)
+        index = _index(tuple(map(tuple, templates)))
         for part in slices(batches, "text"):
             notices = []
             for row, name, coverage, start, stop in index.scan(part["text"]):

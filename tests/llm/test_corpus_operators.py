@@ -320,5 +320,40 @@ def test_short_notices_are_found_wherever_they_stand():
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+        ("Licensed under CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"),
+        ("Licensed under CC BY 2.0", "CC-BY-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+        ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+        ("released under the GPLv2", "GPL-2.0"),
+        ("This work is licensed under the GNU Invented General Public License, version 3", None),
+    ],
+)
+def test_related_licenses_are_told_apart(text, expected):
+    found = list(licenses.TemplateIndex(licenses.TEMPLATES).scan(pa.array([f"Some words. {text} and more"])))
+    assert [name for _, name, *_ in found] == ([expected] if expected else [])
+
+
+def test_whole_license_texts_are_named_with_their_full_span(spark):
+    plain = {name: licenses.whole_text(name).replace("{", "").replace("}", "") for name in licenses.WHOLE_TEXTS}
+    texts = [f"file header\n{text}\nprogram text" for text in plain.values()]
+    opening = plain["MIT"][: plain["MIT"].index(", and to permit")]
+    other = plain["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE\n", "GNU AFFERO GENERAL PUBLIC LICENSE\n")
+    table = spark.createDataFrame(list(enumerate([*texts, opening, other])), "doc_id long, text string")
+    rows = licenses.find_licenses(table).collect()
+    whole = {r.doc_id: r for r in rows if r.length > 0.9 * len(texts[r.doc_id % len(texts)])}
+    assert [whole[i].license for i in range(len(texts))] == list(plain)
+    assert all(whole[i].coverage > 0.99 for i in range(len(texts)))
+    assert [(r.license, r.coverage < 0.5) for r in rows if r.doc_id == len(texts)] == [("MIT", True)]
+    assert len(texts) + 1 not in whole
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.dirname(tokenizer_file("x")) == os.environ["TOKENIZER_DIR"].rstrip("/")
