@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
 SAMPLE_ROWS = 5000
+SPARE_ROWS = 20
 EPOCHS = 5
 BATCH = 64
 UNDETERMINED = "und"
@@ -144,9 +145,20 @@ def text_windows(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return windows, row
 
 
+def rows_for_each(counts: list[int], total: int) -> int:
+    """How many rows every language may give at most, so that all together give up to ``total``."""
+    for done, count in enumerate(sorted(counts)):
+        each = total // (len(counts) - done)
+        if count > each:
+            return each
+        total -= count
+    return max(counts)
+
+
 def train_network(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNetwork | None:
     """Fit a network on one window of up to ``sample_rows`` rows with columns ``doc_id, text, lang``.
 
+    Every language gives the same number of rows, or all it has if they are fewer, so that rare ones are learned too.
     The rows and the place of their window follow from a hash of the id, so that a rerun fits
     the same network. Null texts and languages take no part; without any rows left there is no network.
     """
@@ -154,15 +166,22 @@ def train_network(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNe
     windows = F.greatest(F.floor(F.length("text") / WINDOW), F.lit(1))
     window = F.substring(F.col("text"), (F.pmod(ticket, windows) * WINDOW + 1).cast("int"), F.lit(WINDOW))
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    # About twice the rows needed pass this range of tickets, so that all tasks together send no more than that.
+    counts = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows).collect())
+    if not counts:
+        return None
+    each = rows_for_each(list(counts.values()), sample_rows)
+    # About twice the rows needed pass this range of tickets, so that all tasks together send little more than that.
     spread = 1 << 40
-    ticket_range = min(spread, 2 * sample_rows * spread // max(1, usable.count()))
+    ranges = [(lang, min(spread, (2 * each + SPARE_ROWS) * spread // count)) for lang, count in counts.items()]
+    ticket_ranges = labelled.sparkSession.createDataFrame(ranges, "lang string, _range long")
     sample = (
-        usable.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(spread)) < ticket_range)
+        usable.join(F.broadcast(ticket_ranges), "lang")
+        .where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(spread)) < F.col("_range"))
         .select(window.alias("text"), "lang", ticket.alias("ticket"))
-        .orderBy("ticket", "lang")
-        .limit(sample_rows)
         .toPandas()
+        .sort_values(["ticket", "lang", "text"])
+        .groupby("lang")
+        .head(each)
     )
     if sample.empty:
         return None

@@ -247,6 +247,14 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert language_id.train_network(empty) is None and language_id.identify(empty, None).count() == 0
 
 
+def test_a_rare_language_is_in_the_training_sample(spark):
+    rows = spark.range(20000).select(
+        F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 5000 == 7, "rare").otherwise("common").alias("lang")
+    )
+    assert language_id.train_network(rows, sample_rows=100).languages == ["common", "rare"]
+    assert language_id.rows_for_each([4, 19996], 100) == 96 and language_id.rows_for_each([3, 5], 100) == 5
+
+
 def test_pseudonyms_keep_format_and_links(spark, empty):
     # All personal data here is made up for the test.
     texts = [
