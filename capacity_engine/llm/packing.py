@@ -215,7 +215,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     empty table gives an empty result.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    sized = pieces.withColumn("_cell", F.pmod(F.xxhash64(*pieces.columns), F.lit(pieces.count() // ROWS_PER_CELL + 1)))
+    mark = F.xxhash64(*(c for c in pieces.columns if c != "token_ids"))  # their checksum will do, and is read faster
+    sized = pieces.withColumn("_cell", F.pmod(mark, F.lit(pieces.count() // ROWS_PER_CELL + 1)))
     cells = sized.groupBy("length", "_cell").agg(F.count("*").alias("n"))
     histogram = np.zeros(capacity + 1, np.int64)
     for row in cells.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -237,7 +238,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     starts = materialize(
         cells.select("length", "_cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start")), "piece-cells"
     )
-    in_cell = F.row_number().over(Window.partitionBy("length", "_cell").orderBy(F.xxhash64(*pieces.columns))) - 1
+    in_cell = F.row_number().over(Window.partitionBy("length", "_cell").orderBy(mark)) - 1
     numbered = (
         sized.withColumn("_in_cell", in_cell)
         .join(starts, ["length", "_cell"])

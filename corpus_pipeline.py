@@ -46,8 +46,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenize, and give every piece of a document its place in a training sequence."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")).drop("token_ids")
+    """Tokenize, and give every piece of a document, with its ``token_ids``, its place in a training sequence."""
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     return packing.pack(materialize(pieces, "token-pieces"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import corpus_pipeline
 
@@ -36,4 +37,6 @@ def test_documents_without_any_language_label_are_kept(spark, tmp_path):
     kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {0, 1, 2}
+    assert all(len(r.token_ids) == 4 * r.length and zlib.crc32(r.token_ids) == r.ids_crc32 for r in packed)
