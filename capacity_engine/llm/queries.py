@@ -18,6 +18,7 @@ from capacity_engine.llm import (
     pseudonyms,
     sharding,
     token_counts,
+    toxicity,
 )
 from capacity_engine.session import materialize, read_table
 
@@ -123,3 +124,11 @@ def pseudonymized_documents(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Every license notice in a document, with its place and how much of the template it covers."""
     return licenses.find_licenses(read_table(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, from a factorization machine trained on the labels of those not held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = language_id.is_held_out()
+    machine = toxicity.train_machine(docs, read_table(spark, tables, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), machine).drop("text")
