@@ -13,14 +13,17 @@ their place by length and running number.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,7 +34,7 @@ from capacity_engine.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 CACHED_WORDS = 600_000
-CLOSING_MARKS = tuple(".,;:!?")
+CLOSING_MARK = r"(\pL)([.,;:!?](?: |$))"
 PRICE_ROUNDS = 200
 PRICE_STEP = 0.3
 ROWS_PER_CELL = 1024
@@ -46,37 +49,57 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer = self.unsplit = Tokenizer.from_str(tokenizer)
         self.words: dict[str, bytes] = {}
-        self._learn({"Word,", "word", ","})
-        self.has_parts = self.words["Word,"] == self.words["word"] + self.words[","]
-
-    def _learn(self, words: set[str]) -> None:
-        new = list(words - self.words.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = set().union(*split) - self.words.keys()
+        self.older: dict[str, bytes] = {}
+        whole, word, mark = self._recall(["Word,", "word", ","])
+        self.has_parts = whole == word + mark
         if self.has_parts:
-            parts = {word: _parts(word) for word in new}
-            self._learn({part for own in parts.values() for part in own})
-            self.words.update((word, b"".join(map(self.words.__getitem__, own))) for word, own in parts.items())
-        else:
-            self._learn(new)
-        for words in split:
-            yield b"".join(map(self.words.__getitem__, words))
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A word in lower case and the punctuation mark that closes it; words of other kinds stay whole."""
-    stem, mark = (word[:-1], (word[-1],)) if word[-1:] in CLOSING_MARKS else (word, ())
-    if not stem.isalpha():
-        return (word,)
-    return (stem.lower() if stem.isascii() else stem, *mark)
+            self.unsplit = _without_patterns(tokenizer)
+
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of different words; those that did not occur for long are forgotten."""
+        if len(self.words) > CACHED_WORDS // 2:
+            self.words, self.older = {}, self.words
+        new = []
+        for word in set(words) - self.words.keys():
+            if known := self.older.get(word):
+                self.words[word] = known
+            else:
+                new.append(word)
+        letters = {word for word in new if word.isascii() and word.isalpha()}
+        for tokenizer, own in ((self.unsplit, list(letters)), (self.tokenizer, [word for word in new if word not in letters])):
+            for word, encoding in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
+                self.words[word] = array("I", encoding.ids).tobytes()
+        return list(map(self.words.__getitem__, words))
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of every text; a null text has none."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if self.has_parts:
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), CLOSING_MARK, r"\1 \2")
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._recall(words.dictionary.to_pylist())
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = words.indices.to_numpy()
+        ends = np.cumsum(sizes[which])
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - sizes[which])
+        found = flat[np.repeat(shift, sizes[which]) + np.arange(ends[-1] if len(ends) else 0)]
+        borders = np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        for start, stop in zip(borders, borders[1:]):
+            yield found[start:stop].tobytes()
+
+
+def _without_patterns(tokenizer: str) -> Tokenizer:
+    """The tokenizer without normalizing and splitting, for words of ASCII letters in lower case, which need neither."""
+    parts = json.loads(tokenizer)
+    parts["normalizer"] = None
+    steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps:
+        parts["pre_tokenizer"]["pretokenizers"] = [step for step in steps if step["type"] != "Split"]
+    return Tokenizer.from_str(json.dumps(parts))
 
 
 @lru_cache(maxsize=1)
@@ -103,8 +126,7 @@ def token_pieces(
         encoder = _encoder(tokenizer)
         for part in slices(batches, "text"):
             rows = []
-            texts = [text or "" for text in part["text"].to_pylist()]
-            for row, ids in enumerate(encoder.encode(texts)):
+            for row, ids in enumerate(encoder.encode(part["text"])):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start : start + 4 * capacity]
