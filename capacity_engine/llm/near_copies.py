@@ -124,10 +124,7 @@ def _neighbourhoods(sets: DataFrame, matches: int) -> DataFrame:
     others = met.where("n > 2").join(compared.where("NOT alike"), ["id", "first"]).select("pair", "id")
     others = materialize(others, "unlike-first")
     grids = others.groupBy("pair").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asked_blocks"))
-    grids = materialize(
-        grids.join(lists, "pair").select("pair", "asked_blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")),
-        "list-blocks",
-    )
+    grids = grids.join(lists, "pair").select("pair", "asked_blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
 
     def in_cells(rows: DataFrame, asked: bool) -> DataFrame:
         """Each row in its own block of one side, once for every block of the other side."""
@@ -217,9 +214,9 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     same_set = ["set_hash", "n_shingles"]
     sets = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     sets = materialize(sets.select(*same_set, F.col("first.doc_id").alias("id"), "first.signature"), "shingle-sets")
-    near = materialize(_neighbourhoods(sets, matches), "neighbourhoods")
+    near = _neighbourhoods(sets, matches)
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    near = materialize(near.join(materialize(blocks, "blocks"), "component"), "neighbours")
+    near = materialize(near.join(blocks, "component"), "neighbours")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
