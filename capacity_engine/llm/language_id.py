@@ -208,23 +208,23 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     if network is None:
         return docs.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    names = [f.name for f in docs.schema]
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         predictor = network.predictor()
-        for part in slices(batches, "text"):
-            windows, row = text_windows(part["text"])
-            starts = np.flatnonzero(np.diff(row, prepend=-1))
-            means = np.add.reduceat(predictor.probabilities(windows), starts) / np.bincount(row)[:, None]
-            known = part["_has_letter"].to_numpy(zero_copy_only=False)
-            found = [network.languages[best] if k else UNDETERMINED for best, k in zip(means.argmax(1), known)]
-            score = np.where(known, np.minimum(means.max(1), 1), 0).astype(float)
-            yield pa.RecordBatch.from_arrays(
-                [*(part[c] for c in names), pa.array(found, pa.string()), pa.array(score)], [*names, "lang_pred", "score"]
-            )
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.withColumn("_has_letter", has_letter("text")).mapInArrow(judged, f"{schema}, lang_pred string, score double")
+        for batch in batches:
+            found, scores = [], []
+            for part in slices([pa.RecordBatch.from_arrays(list(batch), ["text", "has_letter"])], "text"):
+                windows, row = text_windows(part["text"])
+                starts = np.flatnonzero(np.diff(row, prepend=-1))
+                means = np.add.reduceat(predictor.probabilities(windows), starts) / np.bincount(row)[:, None]
+                known = part["has_letter"].to_numpy(zero_copy_only=False)
+                found += [network.languages[best] if k else UNDETERMINED for best, k in zip(means.argmax(1), known)]
+                scores += np.where(known, np.minimum(means.max(1), 1), 0).tolist()
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    judge = F.arrow_udf(judged, "lang_pred string, score double")  # only the text goes to Python, and none comes back
+    result = judge(F.col("text"), has_letter("text"))
+    return docs.select("*", result.alias("_judged")).select(*(F.col(f"`{c}`") for c in docs.columns), "_judged.lang_pred", "_judged.score")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -1,8 +1,8 @@
 """Hashes of all words of an Arrow column at once.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. A
-word's hash is a polynomial in its bytes, taken from running sums over the
-whole column, so that no word is ever made into a Python object.
+word's hash is a polynomial in its bytes, taken from running sums over many
+words at once, so that no word is ever made into a Python object.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
+STRETCH_BYTES = 1 << 19
 LETTERS = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -29,12 +30,35 @@ class Words(NamedTuple):
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(STRETCH_BYTES, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each word's polynomial in its lower-cased bytes, in stretches of data that need little memory."""
+    found = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        at = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(ends, at + STRETCH_BYTES, "right")))
+        power = 1
+        for begin in range(at, int(ends[last - 1]), STRETCH_BYTES):  # one step, but for a word longer than a stretch
+            part = data[begin : min(begin + STRETCH_BYTES, int(ends[last - 1]))]
+            lower = part + np.uint8(33) * ((part >= 65) & (part <= 90)) + np.uint8(1) * ((part < 65) | (part > 90))
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(lower * _powers(BASE)[: len(part)], out=sums[1:])
+            if last == first + 1:
+                found[first : first + 1] += sums[-1:] * np.uint64(power)
+                power = power * pow(BASE, STRETCH_BYTES, 1 << 64) % (1 << 64)
+            else:
+                own = slice(first, last)
+                found[own] = (sums[ends[own] - at] - sums[starts[own] - at]) * _powers(UNBASE)[starts[own] - at]
+        first = last
+    return found
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread every bit over the whole 64-bit number, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -58,11 +82,7 @@ def hash_words(texts: pa.StringArray, letters_only: bool = False) -> Words:
     before, after = np.roll(in_word, 1), np.roll(in_word, -1)
     starts = np.flatnonzero(in_word & (border[:-1] | ~before))
     ends = np.flatnonzero(in_word & (border[1:] | ~after)) + 1
-    lower = data + np.uint8(33) * ((data >= 65) & (data <= 90)) + np.uint8(1) * ((data < 65) | (data > 90))
-    bits = max(20, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(lower * _powers(BASE, bits)[: len(data)], out=sums[1:])
-    hashes = scramble((sums[ends] - sums[starts]) * _powers(UNBASE, bits)[starts])
+    hashes = scramble(_polynomials(data, starts, ends))
     return Words(hashes, starts, ends, np.searchsorted(starts, row_bytes), row_bytes)
 
 
