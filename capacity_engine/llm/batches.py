@@ -12,7 +12,10 @@ SLICE_BYTES = 2 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``max_bytes`` of text, or one single longer text."""
+    """Cut batches so that each part holds about ``max_bytes`` of text, or one single longer text.
+
+    After each batch, memory that Arrow keeps for later use goes back to the system: workers outlive their tasks.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
@@ -21,3 +24,4 @@ def slices(batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int = SL
             stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
