@@ -53,10 +53,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def byte_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's place in eight shards of near-equal bytes."""
+    """Every document's place in eight shards of near-equal bytes; copies of a text share a shard."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
-    return sharding.shard_by_bytes(docs).select(
+    return sharding.shard_by_bytes(docs, whole_texts=True).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -8,7 +8,8 @@ finer candidates, until the border is within tolerance. Then the rows move
 once, straight to their shard.
 
 Because the text leads the key, copies of a text share a shard, unless a border
-could only meet the tolerance by splitting them.
+could only meet the tolerance by splitting them. Where they must never be split, refining
+stops at whole texts, and a text with very many copies may make its shard larger.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ TOLERANCE = 0.002
 PROBE_BITS = 12
 ROUNDS = 5
 TEXT_BITS = 36
+TEXT_ROUNDS = TEXT_BITS // PROBE_BITS
 ID_BITS = 24
 ROWS_PER_CELL = 4096
 
@@ -40,16 +42,16 @@ def sort_key(id_col: str, text_col: str) -> Column:
     return F.shiftleft(text_part, ID_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_col), 64 - ID_BITS))
 
 
-def find_borders(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[int]:
+def find_borders(keys: DataFrame, shards: int, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> list[int]:
     """The keys at which shards 1, 2, ... begin, from ``keys`` with columns ``key, size``.
 
     Each round brings at most ``shards * 2**PROBE_BITS`` sums to the driver,
-    whatever the number of rows.
+    whatever the number of rows. With fewer ``rounds`` than ``ROUNDS`` a border may miss its tolerance.
     """
     borders: dict[int, int] = {}
     gaps = {shard: (0, 0) for shard in range(1, shards)}  # of each open border: its gap and the bytes below
     total = 0
-    for done in range(1, ROUNDS + 1):
+    for done in range(1, rounds + 1):
         shift = PROBE_BITS * (ROUNDS - done)
         inside = keys
         if done > 1:
@@ -70,7 +72,7 @@ def find_borders(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) ->
             else:
                 continue  # an empty table
             miss = min(target - below, below + size - target)
-            if miss <= tolerance * total / shards or done == ROUNDS:
+            if miss <= tolerance * total / shards or done == rounds:
                 borders[shard] = (cell + (below + size - target < target - below)) << shift
                 del gaps[shard]
             else:
@@ -86,16 +88,17 @@ def shard_by_bytes(
     tolerance: float = TOLERANCE,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_texts: bool = False,
 ) -> DataFrame:
     """Add to every row its ``size`` in bytes, its ``shard`` and its ``slot`` there, gapless from 0.
 
-    A null text counts as empty. Rows that repeat id and text stay together.
+    A null text counts as empty. Rows that repeat id and text stay together, and with ``whole_texts`` all rows with equal texts.
     An empty table gives an empty result. Columns of ``docs`` named like an added one are replaced.
     """
     docs = docs.drop(*RESULT_COLUMNS)
     keyed = docs.withColumn("size", text_bytes(F.col(text_col))).withColumn("_key", sort_key(id_col, text_col))
     keys = materialize(keyed.select(F.col("_key").alias("key"), "size"), "shard-keys")
-    borders = find_borders(keys, shards, tolerance)
+    borders = find_borders(keys, shards, tolerance, TEXT_ROUNDS if whole_texts else ROUNDS)
 
     def placed(rows: DataFrame, key: str) -> DataFrame:
         shard = sum(((F.col(key) >= border).cast("int") for border in borders), F.lit(0))

@@ -48,7 +48,7 @@ class PairMerger:
         """Number of tokens of one text; none for an empty text."""
         if not text:
             return 0
-        chunks = self.chunks.findall(" " + text)
+        chunks = self.chunks.findall(" " + text.replace(SPACE, " "))  # the library cannot tell the two apart either
         counts = self.counts
         try:
             return sum(map(counts.__getitem__, chunks))

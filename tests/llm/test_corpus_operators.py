@@ -151,6 +151,26 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.count_tokens(empty, tokenizer_file("piece_bpe_32k.model")).count() == 0
 
 
+def test_written_space_marks_count_like_spaces():
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        merger = token_counts.PairMerger(file.read())
+    draw = random.Random(6)
+    texts = ["▁ ▁", "▁", " ▁a", "a▁\n▁ b"] + ["".join(draw.choices("▁ \nab", k=draw.randint(1, 12))) for _ in range(300)]
+    assert [merger.count(text) for text in texts] == [len(library.encode(text)) for text in texts]
+
+
+def test_copies_of_a_frequent_text_share_a_shard(spark):
+    rows = [(i, "often" * 9 if i % 8 == 0 else f"{i} {'x' * (i % 50)}") for i in range(8000)]
+    sharded = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), whole_texts=True).collect()
+    assert len({r.shard for r in sharded if r.doc_id % 8 == 0}) == 1
+    bytes_in = Counter()
+    for r in sharded:
+        bytes_in[r.shard] += r["size"]
+    assert max(bytes_in.values()) - min(bytes_in.values()) <= 1000 * 46 + 0.01 * sum(bytes_in.values())
+
+
 def test_packed_pieces_hold_every_token_once(docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.token_pieces(docs, path)
