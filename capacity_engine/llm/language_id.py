@@ -23,6 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
+SLICE_BYTES = 1 << 19  # windows and places take twenty times the memory of the text
 SAMPLE_ROWS = 5000
 SPARE_ROWS = 20
 EPOCHS = 5
@@ -213,7 +214,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         predictor = network.predictor()
         for batch in batches:
             found, scores = [], []
-            for part in slices([pa.RecordBatch.from_arrays(list(batch), ["text", "has_letter"])], "text"):
+            for part in slices([pa.RecordBatch.from_arrays(list(batch), ["text", "has_letter"])], "text", SLICE_BYTES):
                 windows, row = text_windows(part["text"])
                 starts = np.flatnonzero(np.diff(row, prepend=-1))
                 means = np.add.reduceat(predictor.probabilities(windows), starts) / np.bincount(row)[:, None]
