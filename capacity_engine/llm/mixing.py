@@ -126,7 +126,7 @@ def mix(docs: DataFrame, weight: Callable[[Column], Column] = cyclic_weights) ->
     once_more = (ticket("doc_id", LEVELS) < F.col("threshold")).cast("int")
     return sizes.join(
         thresholds.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
-    ).select("doc_id", "source", "size", "source_size", "target", (F.col("rounds") + once_more).alias("copies"))
+    ).select("doc_id", "source", "size", "source_size", "target", F.least(F.col("rounds") + once_more, F.lit(MAX_REPEATS)).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weight: Callable[[Column], Column] = cyclic_weights) -> DataFrame:
@@ -136,7 +136,7 @@ def mixed_documents(docs: DataFrame, weight: Callable[[Column], Column] = cyclic
         F.col("source").alias("_source"), F.col("rounds").alias("_rounds"), F.col("threshold").alias("_threshold")
     )
     thresholds = materialize(thresholds, "mix-thresholds")
-    copies = F.col("_rounds") + (ticket("doc_id", LEVELS) < F.col("_threshold")).cast("int")
+    copies = F.least(F.col("_rounds") + (ticket("doc_id", LEVELS) < F.col("_threshold")).cast("int"), F.lit(MAX_REPEATS))
     return (
         docs.join(thresholds, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))

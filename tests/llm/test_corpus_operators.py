@@ -122,6 +122,13 @@ def test_mix_meets_targets_with_whole_documents(docs, empty):
     assert mixing.mixed_documents(empty).columns == docs.columns and mixing.mix(empty).count() == 0
 
 
+def test_documents_without_words_come_no_oftener_than_others(spark):
+    rows = [(i, "many words here", "a") for i in range(200)] + [(200 + i, "" if i % 2 else "word", "b") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    repeated = Counter(r.doc_id for r in mixing.mixed_documents(table).collect() if r.source == "b")
+    assert max(repeated.values()) == 3 and max(r.copies for r in mixing.mix(table).collect()) == 3
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     many = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "the same").otherwise(F.repeat(F.lit("x"), F.col("id").cast("int") % 90)).alias("text")
