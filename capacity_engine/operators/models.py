@@ -23,24 +23,36 @@ from capacity_engine.functions.calendar import (
     week_index_of,
 )
 from capacity_engine.functions.capacity import integer_ms
-from capacity_engine.operators.tree import DEFAULT_MAX_DEPTH, group_fitter
+from capacity_engine.operators.tree import DEFAULT_MAX_DEPTH, UNITS_PER_HIGH, group_fitter
 from capacity_engine.schemas import MODEL_LEAVES, TARGETS
 
 # Label column of each target. Passing a different mapping, for example one
 # that swaps cpu and memory, changes which column each tree learns.
 DEFAULT_TARGETS: dict[str, str] = {t: t for t in TARGETS}
+LARGEST_LABEL = 1e18
+EXACT_SUMS = ("units_high", "units_low", "units_rest")
 
 
-def label_units(label: Column) -> Column:
-    """A label as whole micro-units (1e-6), in a decimal wide enough for sums of any size.
+def usable_label(label: Column) -> Column:
+    """The label where it is a finite number below ``LARGEST_LABEL``, else null: such a reading teaches nothing."""
+    number = label.cast("double")
+    return F.when(F.abs(number) < F.lit(LARGEST_LABEL), number)
 
-    NaN and infinity cannot be summed and stop the job with an error.
+
+def label_sums(label: Column) -> dict[str, Column]:
+    """The exact sum of labels, as three sums of 64-bit integers.
+
+    A label is counted in whole micro-units, split at ``UNITS_PER_HIGH``, and what it has beyond them in
+    millionths of a micro-unit.
     """
-    endless = F.isnan(label) | (F.abs(label) == F.lit(float("inf")))
-    stop = F.raise_error(F.concat(F.lit("history holds a label that is not a finite number: "), label.cast("string")))
-    return F.when(endless, stop.cast("decimal(38,0)")).otherwise(
-        F.round(label * F.lit(1_000_000.0)).cast("decimal(38,0)")
-    )
+    scaled = label * F.lit(1_000_000.0)
+    units = F.rint(scaled)
+    high = F.floor(units / F.lit(float(UNITS_PER_HIGH)))
+    return {
+        "units_high": F.sum(high),
+        "units_low": F.sum((units - high * F.lit(float(UNITS_PER_HIGH))).cast("bigint")),
+        "units_rest": F.sum(F.rint((scaled - units) * F.lit(1_000_000.0)).cast("bigint")),
+    }
 
 
 def history_from_landed(load_history: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def _unpivot_targets(df: DataFrame, ids: list[str], targets: dict[str, str]) ->
     stack = F.explode(
         F.array(
             *[
-                F.struct(F.lit(t).alias("target"), F.col(c).cast("double").alias("label"))
+                F.struct(F.lit(t).alias("target"), usable_label(F.col(c)).alias("label"))
                 for t, c in targets.items()
             ]
         )
@@ -72,7 +84,7 @@ def _unpivot_targets(df: DataFrame, ids: list[str], targets: dict[str, str]) ->
 
 
 def training_examples(history: DataFrame, targets: dict[str, str] | None = None) -> DataFrame:
-    """One labelled example per history row and target; a null label drops that example.
+    """One labelled example per history row and target; a null, NaN or infinite label drops that example only.
 
     ``history`` has ``vdu_id, ts_ms`` and the label columns. Output columns
     are ``vdu_id, target, dow, minute, label``.
@@ -111,7 +123,8 @@ def assemble_vector(examples: DataFrame, output_col: str = "features") -> DataFr
 def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None) -> DataFrame:
     """Reduce history to (vdu_id, target, dow, minute) cells: n, label_sum, label_min, label_max.
 
-    ``label_units`` adds the exact sum in micro-units that the tree fit uses.
+    ``EXACT_SUMS`` add the exact sum that the tree fit uses. A label that is null or not a finite number is left
+    out of its own target only.
 
     One aggregation computes every target at once over the week index, so the
     input is scanned and shuffled once and partial aggregation bounds the
@@ -121,7 +134,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
     base = history.where(F.col("vdu_id").isNotNull() & F.col("ts_ms").isNotNull()).select(
         "vdu_id",
         week_index("ts_ms").alias("w"),
-        *[F.col(c).cast("double").alias(f"label_{t}") for t, c in targets.items()],
+        *[usable_label(F.col(c)).alias(f"label_{t}") for t, c in targets.items()],
     )
     aggs = []
     for t in targets:
@@ -131,7 +144,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
             F.sum(c).alias(f"sum_{t}"),
             F.min(c).alias(f"min_{t}"),
             F.max(c).alias(f"max_{t}"),
-            F.sum(label_units(c)).alias(f"units_{t}"),
+            *[total.alias(f"{name}_{t}") for name, total in label_sums(c).items()],
         ]
     cells = base.groupBy("vdu_id", "w").agg(*aggs)
     stack = F.explode(
@@ -143,7 +156,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
                     F.col(f"sum_{t}").alias("label_sum"),
                     F.col(f"min_{t}").alias("label_min"),
                     F.col(f"max_{t}").alias("label_max"),
-                    F.col(f"units_{t}").alias("label_units"),
+                    *[F.col(f"{name}_{t}").alias(name) for name in EXACT_SUMS],
                 )
                 for t in targets
             ]
@@ -161,7 +174,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
             "e.label_sum",
             "e.label_min",
             "e.label_max",
-            "e.label_units",
+            *[f"e.{name}" for name in EXACT_SUMS],
         )
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from capacity_engine.functions.calendar import day_of_week, floor_div, hour_of_day
 from capacity_engine.functions.capacity import integer_ms, is_integer_text
+from capacity_engine.operators.models import usable_label
 
 HISTORY_COLUMNS = ("vdu", "vnfcs", "cpu", "memory", "metric", "timestamp")
 
@@ -48,6 +49,7 @@ def quarantine_reason():
         F.when(~is_integer_text(F.col("timestamp")), F.lit("bad_time"))
         .when(_out_of_range(F.col("cpu")), F.lit("cpu_out_of_range"))
         .when(_out_of_range(F.col("memory")), F.lit("memory_out_of_range"))
+        .when(F.col("vnfcs").isNotNull() & usable_label(F.col("vnfcs")).isNull(), F.lit("vnfcs_not_a_number"))
     )
 
 

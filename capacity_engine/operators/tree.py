@@ -45,6 +45,10 @@ DEFAULT_MAX_DEPTH = 10
 # Labels are decimal numbers carried as whole micro-units (1e-6), so every
 # sum and score is exact and independent of summation order.
 LABEL_UNITS_PER_ONE = 1_000_000
+# Sums of units come in two parts, so that each fits 64 bits.
+UNITS_PER_HIGH = 1 << 31
+# What a label has beyond whole micro-units counts in the leaf means, in millionths of a unit.
+REST_PER_UNIT = 1_000_000
 
 LEAF_COLUMNS = [
     "dow_from",
@@ -56,10 +60,16 @@ LEAF_COLUMNS = [
 ]
 
 
-def _object_ints(values: np.ndarray) -> np.ndarray:
-    out = np.empty(values.size, dtype=object)
-    out[:] = [int(v) for v in values.tolist()]
-    return out
+def _units(cells: pd.DataFrame) -> np.ndarray:
+    """Label sums in micro-units: 64-bit integers where all later arithmetic fits them, else Python integers.
+
+    It fits while ``|sl*n - s*nl| <= 2 * n^2 * max|units|`` does.
+    """
+    high, low = (cells[c].to_numpy(dtype=np.int64) for c in ("units_high", "units_low"))
+    largest = np.abs(high.astype(np.float64) * UNITS_PER_HIGH + low).max(initial=0)
+    if 2.0 * float(cells["n"].sum()) ** 2 * largest + 1.0 < 2.0**62:
+        return high * UNITS_PER_HIGH + low
+    return high.astype(object) * UNITS_PER_HIGH + low.astype(object)
 
 
 def _segment_starts(*keys: np.ndarray) -> np.ndarray:
@@ -144,10 +154,10 @@ def _level_best(node, values, n, units, node_n, node_units, n_nodes):
 def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.DataFrame:
     """Grow one tree over the cells of one series and return its leaves.
 
-    ``cells`` holds columns ``dow, minute, n, label_units, label_min,
-    label_max`` with one row per populated cell; ``label_units`` is the sum
-    of the cell's labels in micro-units. All nodes of a depth are processed
-    together with array operations.
+    ``cells`` holds columns ``dow, minute, n, units_high, units_low,
+    units_rest, label_min, label_max`` with one row per populated cell; the
+    units are the exact sum of the cell's labels. All nodes of a depth are
+    processed together with array operations.
     """
     if cells.empty:
         return pd.DataFrame(columns=LEAF_COLUMNS)
@@ -156,11 +166,8 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
         cells["minute"].to_numpy(dtype=np.int64),
     )
     n = cells["n"].to_numpy(dtype=np.int64)
-    raw_units = _object_ints(cells["label_units"])
-    # 64-bit arithmetic is exact while |sl*n - s*nl| <= 2 * n^2 * max|units| fits;
-    # otherwise Python integers carry the sums.
-    bound = 2.0 * float(n.sum()) ** 2 * float(np.abs(raw_units).max(initial=0)) + 1.0
-    units = raw_units.astype(np.int64) if bound < 2.0**62 else raw_units
+    units = _units(cells)
+    rest = cells["units_rest"].to_numpy(dtype=np.int64)
     lo = cells["label_min"].to_numpy(dtype=np.float64)
     hi = cells["label_max"].to_numpy(dtype=np.float64)
     distinct = tuple(np.unique(f) for f in feats)
@@ -178,6 +185,8 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
         np.add.at(node_n, nd, n[active])
         node_units = np.zeros(k, dtype=units.dtype)
         np.add.at(node_units, nd, units[active])
+        node_rest = np.zeros(k, dtype=np.int64)
+        np.add.at(node_rest, nd, rest[active])
         node_lo = np.full(k, np.inf)
         np.minimum.at(node_lo, nd, lo[active])
         node_hi = np.full(k, -np.inf)
@@ -211,7 +220,10 @@ def fit_leaves(cells: pd.DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> pd.Da
                     best_v[j] = (v0 if choice == 0 else v1)[j]
         split = best_f >= 0
         for j in np.flatnonzero(~split).tolist():
-            mean = float(Fraction(int(node_units[j]), int(node_n[j]) * LABEL_UNITS_PER_ONE))
+            total = int(node_units[j]) * REST_PER_UNIT + int(node_rest[j])
+            mean = float(Fraction(total, int(node_n[j]) * LABEL_UNITS_PER_ONE * REST_PER_UNIT))
+            if node_lo[j] == node_hi[j]:
+                mean = float(node_lo[j])
             leaves.append((*boxes[j].tolist(), mean, int(node_n[j])))
         if not split.any():
             break

@@ -37,7 +37,7 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_cell_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mdl.history_cell_stats(landed_history(spark, base_dir)).drop("label_units")
+    return mdl.history_cell_stats(landed_history(spark, base_dir)).drop(*mdl.EXACT_SUMS)
 
 
 def distinct_vdus(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from capacity_engine.functions.calendar import minute_of_day, minute_of_week_index, week_index
@@ -27,12 +26,6 @@ def test_no_label_is_dropped(spark):
     assert {r.target: r.rows for r in rows} == {"cpu": 2, "memory": 2, "vnfcs": 1}
 
 
-def test_a_label_that_cannot_be_summed_stops_the_fit(spark):
-    history = spark.createDataFrame([("a", 0, float("nan"), 1.0, 1.0)], HISTORY)
-    with pytest.raises(Exception, match="not a finite number"):
-        models.history_cell_stats(history).collect()
-
-
 def test_long_times_and_white_space(spark):
     times = [1_234_567_890_123_456_789, 9_007_199_254_799_999, -1, 0]
     table = spark.createDataFrame([(t, f"\t{t} \n") for t in times], "ms long, text string")

@@ -47,8 +47,10 @@ def cells_of(rows):
     df["units"] = (df["label"].map(lambda x: x * 1_000_000)).map(int)
     df["label_f"] = df["label"].map(float)
     g = df.groupby(["dow", "minute"]).agg(
-        n=("units", "size"), label_units=("units", "sum"), label_min=("label_f", "min"), label_max=("label_f", "max")
+        n=("units", "size"), units_low=("units", "sum"), label_min=("label_f", "min"), label_max=("label_f", "max")
     ).reset_index()
+    g["units_high"], g["units_low"] = g["units_low"] // 2**31, g["units_low"] % 2**31
+    g["units_rest"] = 0
     return g
 
 
@@ -137,3 +139,24 @@ def test_targets_mapping_can_swap_labels(spark):
     swapped = {"vnfcs": "vnfcs", "cpu": "memory", "memory": "cpu"}
     got = {r.target: r.prediction for r in fit_history_models(hist, swapped).collect()}
     assert got == {"vnfcs": 1.0, "cpu": 10.0, "memory": 90.0}
+
+
+def test_leaf_means_keep_labels_of_any_size(spark):
+    minutes = [1445126400000 + 60_000 * i for i in range(4)]
+    small = [("small", t, label, 6.4e10, 0.1) for t, label in zip(minutes, [1e-7, 1e-7, 3e-7, 3e-7])]
+    large = [("large", minutes[0], 1e-7, label, 0.1) for label in [6.4e10] * 400 + [6.8e10] * 400]
+    hist = spark.createDataFrame(small + large, "vdu_id string, ts_ms bigint, cpu double, memory double, vnfcs double")
+    got = {(r.vdu_id, r.target): r.prediction for r in fit_history_models(hist).collect()}
+    assert got[("small", "cpu")] == pytest.approx(2e-7, rel=1e-12)
+    assert got[("large", "cpu")] == 1e-7
+    assert got[("large", "memory")] == 6.6e10
+    assert got[("small", "vnfcs")] == got[("large", "vnfcs")] == 0.1
+
+
+def test_a_reading_that_is_no_number_leaves_other_labels_and_models_alone(spark):
+    schema = "vdu_id string, ts_ms bigint, cpu double, memory double, vnfcs double"
+    good = [("a", 1445126400000, 10.0, 20.0, 1.0), ("b", 1445126400000, 30.0, 40.0, 2.0)]
+    bad = [("a", 1445126400000, float("nan"), 20.0, 1.0), ("a", 1445126400000, float("inf"), 20.0, 1.0)]
+    plain = {(r.vdu_id, r.target): r.prediction for r in fit_history_models(spark.createDataFrame(good, schema)).collect()}
+    mixed = {(r.vdu_id, r.target): r.prediction for r in fit_history_models(spark.createDataFrame(good + bad, schema)).collect()}
+    assert mixed == plain
