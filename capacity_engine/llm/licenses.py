@@ -1,20 +1,25 @@
-"""License notices and whole license texts, found by shared runs of words and confirmed by alignment.
+"""License notices and whole license texts, found by winnowed fingerprints and confirmed by alignment.
 
-What tells a license from its relatives, such as the version or the word "Lesser", is an exact
-phrase of the template: it must stand in the text word for word, with none inserted. An inverted
-index of the phrases' first ``RUN_WORDS`` words names the candidates. Templates without such a
-phrase are found by any run of ``RUN_WORDS`` words. An alignment around that place then tells how
-much of the template is there, and from where to where.
+Fingerprints are hashes of runs of words; of every few neighbouring ones the smallest is kept
+(winnowing). An inverted index of the templates' fingerprints names the candidates in a text, and a
+banded alignment then tells how much of the template is there, and from where to where.
+
+What tells a license from its relatives, such as the version or the word "Lesser", is an exact phrase
+of the template, which must stand in the text word for word. A short notice is nothing without it, so
+it is fingerprinted over this phrase alone. A whole text may have lost the part with the phrase; where
+the text reaches it, it must be the right one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 from importlib import resources
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from capacity_engine.llm.batches import slices
-from capacity_engine.llm.words import combine, hash_words
+from capacity_engine.llm.words import Words, combine, hash_words
 
-RUN_WORDS = 3
+RUN_WORDS = 3  # in a fingerprint of an exact phrase
+TEXT_RUN_WORDS = 6  # in a fingerprint of a text without one, or which may have lost it
+WINDOW = 4  # with 6 words in a run, any 9 words in common are found
 BAND = 8
-LONG_WORDS = 60
 LEAST_COVERAGE = 0.8
 
 #: Whole texts in the folder license_texts, and the exact phrase in each.
@@ -95,10 +101,10 @@ CREATIVE_COMMONS = {
 
 
 def whole_text(name: str) -> str:
-    """A text of the folder license_texts with its exact phrase in braces."""
+    """A text of the folder license_texts with its exact phrase in braces, marked as one that may be cut off."""
     text = resources.files(__package__).joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
     phrase = r"[\W_]+".join(re.findall(r"\w+", WHOLE_TEXTS[name]))
-    return re.sub(phrase, r"{\g<0>}", text, count=1, flags=re.IGNORECASE) if phrase else text
+    return re.sub(phrase, r"{?\g<0>}", text, count=1, flags=re.IGNORECASE) if phrase else text
 
 
 def short_notices() -> Iterator[tuple[str, str]]:
@@ -139,6 +145,13 @@ def short_notices() -> Iterator[tuple[str, str]]:
                 yield f"CC-{parts}-{version}", f"Licensed under {{Creative Commons {title} {version}}}"
 
 
+def identifier_tags() -> Iterator[tuple[str, str]]:
+    """The machine-readable tag of every license with a version."""
+    named = {name for name, _ in short_notices() if re.search(r"\d", name)}
+    for name in sorted({*named, *WHOLE_TEXTS}):
+        yield name, f"{{SPDX-License-Identifier: {name}}}"
+
+
 #: License identifier and wording. A license may have several.
 TEMPLATES = [
     *((name, whole_text(name)) for name in WHOLE_TEXTS),
@@ -151,6 +164,7 @@ TEMPLATES = [
         "language governing permissions and limitations under the License.",
     ),
     *short_notices(),
+    *identifier_tags(),
 ]
 
 
@@ -174,19 +188,83 @@ def align(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int,
     return max(best.values(), key=lambda x: (x[0], x[1] - x[2], x[1]), default=(0, -1, -1))
 
 
-def align_long(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int, int]:
-    """Like ``align`` for long templates, where words may be inserted up to a quarter of the length."""
-    slack = len(template) // 4 + BAND
-    low = max(0, start - slack)
-    near = text[low : max(0, start + len(template) + slack)]
-    if np.isin(template, near).mean() < LEAST_COVERAGE:
-        return 0, -1, -1
-    blocks = SequenceMatcher(None, template.tolist(), near.tolist(), autojunk=False).get_matching_blocks()
-    runs = [i for i, block in enumerate(blocks) if block.size >= RUN_WORDS]
-    if not runs:
-        return 0, -1, -1
-    blocks = blocks[runs[0] : runs[-1] + 1]  # single words before and after are chance
-    return sum(block.size for block in blocks), low + blocks[0].b, low + blocks[-1].b + blocks[-1].size - 1
+def align_between(template: np.ndarray, text: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
+    """Places of the most words that both have in order, where word i of the template may lie at ``i + low`` to ``i + high``.
+
+    Of equal finds the one nearest to the end counts.
+    """
+    if not len(template) or not len(text):
+        return []
+    near = np.arange(len(template))[:, None] + np.arange(low, high + 1)
+    same = (near >= 0) & (near < len(text))
+    same &= text[np.clip(near, 0, len(text) - 1)] == template[:, None]
+    best = np.zeros((len(template) + 1, high - low + 1), np.int32)
+    for i, found in enumerate(same):
+        row = best[i] + found
+        np.maximum(row[:-1], best[i, 1:], out=row[:-1])
+        np.maximum.accumulate(row, out=best[i + 1])
+    pairs, i, k = [], len(template), high - low
+    while i and best[i, k]:
+        if same[i - 1, k] and best[i, k] == best[i - 1, k] + 1:
+            pairs.append((i - 1, i - 1 + low + k))
+            i -= 1
+        elif k and best[i, k - 1] == best[i, k]:
+            k -= 1
+        else:
+            i, k = i - 1, min(k + 1, high - low)
+    return pairs[::-1]
+
+
+def in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest series of anchors that rises both in the template and in the text."""
+    ends: list[int] = []
+    last: list[int] = []  # the anchor that ends the best series of each length
+    before = [-1] * len(anchors)
+    for number, (at, _) in enumerate(anchors):
+        length = bisect_left(ends, at)
+        before[number] = last[length - 1] if length else -1
+        ends[length:], last[length:] = [at, *ends[length + 1 :]], [number, *last[length + 1 :]]
+    series, number = [], last[-1]
+    while number >= 0:
+        series.append(anchors[number])
+        number = before[number]
+    return series[::-1]
+
+
+def align_anchored(template: np.ndarray, text: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Matching places of template and text, given places (template, text) that are known to match.
+
+    The band runs from one anchor to the next, so that words inserted between them do not end the alignment.
+    """
+    anchors = in_order(anchors)
+    at, place = anchors[0]
+    start = max(0, place - at - BAND)
+    pairs = [(i, start + j) for i, j in align_between(template[:at], text[start:place], place - at - start - BAND, place - at - start + BAND)]
+    for (at, place), (next_at, next_place) in zip(anchors, anchors[1:]):
+        shift = (next_place - place) - (next_at - at)
+        found = align_between(template[at:next_at], text[place:next_place], min(0, shift) - BAND, max(0, shift) + BAND)
+        pairs += [(at + i, place + j) for i, j in found]
+    at, place = anchors[-1]
+    ending, rest = template[at:][::-1], text[place : place + len(template) - at + BAND][::-1]
+    shift = len(rest) - len(ending)  # backwards, so that the find nearest to the anchor counts
+    found = align_between(ending, rest, shift - BAND, shift + BAND)
+    return pairs + [(len(template) - 1 - i, place + len(rest) - 1 - j) for i, j in reversed(found)]
+
+
+def without_chance_matches(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The matches from the first to the last run of ``RUN_WORDS`` words; single words outside are chance."""
+    places = np.array(pairs).reshape(-1, 2)
+    steps = (np.diff(places, axis=0) == 1).all(axis=1)
+    runs = np.flatnonzero(np.convolve(steps, np.ones(RUN_WORDS - 1, int), "valid") == RUN_WORDS - 1) if len(steps) >= RUN_WORDS - 1 else []
+    return pairs[runs[0] : runs[-1] + RUN_WORDS] if len(runs) else []
+
+
+def winnow(runs: np.ndarray) -> np.ndarray:
+    """Places of the smallest of every ``WINDOW`` neighbouring fingerprints."""
+    if len(runs) <= WINDOW:
+        return np.array([runs.argmin()]) if len(runs) else np.zeros(0, int)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
 class Template(NamedTuple):
@@ -197,77 +275,139 @@ class Template(NamedTuple):
     start: int
     stop: int
     whole: int  # words that the coverage refers to
+    is_notice: bool  # nothing without its phrase
 
     @classmethod
     def new(cls, name: str, wording: str, whole: str | None = None) -> Template:
         parts = re.fullmatch(r"([^{]*)\{([^}]*)\}(.*)", wording, re.DOTALL)
         before, exact, _ = (len(_hashes(part)) for part in parts.groups()) if parts else (0, 0, 0)
         words = _hashes(wording)
-        return cls(name, words, before, before + exact, len(_hashes(whole)) if whole else len(words))
-
-    def find(self, text: np.ndarray, place: int, at: int) -> tuple[int, int, int]:
-        """Matched words, first and last place of the template whose word ``at`` is at ``place`` in the text."""
-        exact = self.stop - self.start
-        if not np.array_equal(text[place : place + exact], self.words[self.start : self.stop]):
+        is_notice = bool(parts) and not parts[2].startswith("?")
+        return cls(name, words, before, before + exact, len(_hashes(whole)) if whole else len(words), is_notice)
+
+    def fingerprints(self) -> Iterator[tuple[int, int]]:
+        """Hash and place of the runs of words by which the template is found."""
+        if self.is_notice:
+            runs, first = combine(self.words[self.start : self.stop], RUN_WORDS), self.start
+        else:
+            runs, first = combine(self.words, TEXT_RUN_WORDS), 0
+        values, counts = np.unique(runs, return_counts=True)
+        for place in winnow(runs).tolist():
+            if counts[np.searchsorted(values, runs[place])] == 1:  # a repeated run would not say where it belongs
+                yield int(runs[place]), first + place
+
+    def has_phrase_at(self, text: np.ndarray, place: int) -> bool:
+        phrase = self.words[self.start : self.stop]
+        return place >= 0 and np.array_equal(text[place : place + len(phrase)], phrase)
+
+    def find_notice(self, text: np.ndarray, place: int) -> tuple[int, int, int]:
+        """Matched words, first and last place of a notice whose exact phrase is at ``place`` in the text."""
+        if not self.has_phrase_at(text, place):
             return 0, -1, -1
-        if len(self.words) > LONG_WORDS:
-            return align_long(self.words, text, place - at)
-        if not exact:
-            return align(self.words, text, place - at)
-        before = align(self.words[: self.start], text[:place], place - at)
+        exact = self.stop - self.start
+        before = align(self.words[: self.start], text[:place], place - self.start)
         ending = self.words[self.stop :][::-1]  # backwards, so that the find nearest to the phrase is the last one
         rest = text[place + exact :][: len(ending) + BAND][::-1]
         after = align(ending, rest, len(rest) - len(ending))
         last = place + exact + len(rest) - 1 - after[1] if after[0] else place + exact - 1
         return before[0] + exact + after[0], before[1] if before[0] else place, last
 
+    def find_text(self, text: np.ndarray, anchors: list[tuple[int, int]]) -> tuple[int, int, int]:
+        """Matched words, first and last place of a text that has fingerprints at the anchors (template, text)."""
+        low = max(0, anchors[0][1] - len(self.words) - BAND)
+        near = text[low : anchors[-1][1] + len(self.words) + BAND]
+        if np.isin(self.words, near).mean() < LEAST_COVERAGE:  # no alignment can have more
+            return 0, -1, -1
+        pairs = without_chance_matches(align_anchored(self.words, text, anchors))
+        if not pairs:
+            return 0, -1, -1
+        if self.start < self.stop and pairs[0][0] < self.stop and pairs[-1][0] >= self.start:
+            at, place = min(pairs, key=lambda pair: abs(pair[0] - self.start))
+            if not self.has_phrase_at(text, place - at + self.start):
+                return 0, -1, -1
+        return len(pairs), pairs[0][1], pairs[-1][1]
+
 
 def _hashes(text: str) -> np.ndarray:
     return hash_words(pa.array([text]), letters_only=True).hashes
 
 
+def occurrences(anchors: list[tuple[int, int]], length: int) -> Iterator[list[tuple[int, int]]]:
+    """Split the anchors of one template into its copies in the text, each in text order.
+
+    Anchors belong to different copies when the beginnings that they suggest lie over half the template's length apart.
+    """
+    anchors = sorted(anchors, key=lambda anchor: anchor[1] - anchor[0])
+    begins = np.array([place - at for at, place in anchors])
+    borders = (np.flatnonzero(np.diff(begins) > length / 2) + 1).tolist()
+    for first, last in zip([0, *borders], [*borders, len(anchors)]):
+        yield sorted(anchors[first:last], key=lambda anchor: anchor[1])
+
+
 class TemplateIndex:
-    """The runs of words by which license templates are found, with their templates and places."""
+    """Fingerprints of license templates, with the templates that have them and their places there."""
 
     def __init__(self, templates: list[tuple[str, ...]]):
         self.templates = [Template.new(*template) for template in templates]
-        places = defaultdict(list)
+        self.places = {RUN_WORDS: defaultdict(list), TEXT_RUN_WORDS: defaultdict(list)}
         for number, template in enumerate(self.templates):
-            runs = combine(template.words, RUN_WORDS)
-            for place in [template.start] if template.stop else range(len(runs)):
-                places[int(runs[place])].append((number, place))
-        self.places = dict(places)
-        self.runs = np.array(sorted(places), np.uint64)
+            places = self.places[RUN_WORDS if template.is_notice else TEXT_RUN_WORDS]
+            for run, place in template.fingerprints():
+                places[run].append((number, place))
+        self.runs = {width: np.array(sorted(places), np.uint64) for width, places in self.places.items()}
+
+    def hits(self, words: Words, width: int) -> Iterator[tuple[int, int, int, int]]:
+        """Row, template, and places in template and row's text of every fingerprint in a column of texts."""
+        runs = combine(words.hashes, width)
+        chosen = np.flatnonzero(np.isin(runs, self.runs[width]))
+        rows = np.searchsorted(words.first, chosen, "right") - 1
+        for row, place in zip(rows.tolist(), chosen.tolist()):
+            for number, at in self.places[width][int(runs[place])]:
+                yield row, number, at, place - int(words.first[row])
 
     def scan(self, texts: pa.StringArray) -> Iterator[tuple[int, str, float, int, int]]:
         """Row, license, coverage and byte range of every notice in a column of texts."""
         words = hash_words(texts, letters_only=True)
-        runs = combine(words.hashes, RUN_WORDS)
-        chosen = np.flatnonzero(np.isin(runs, self.runs))
-        rows = np.searchsorted(words.first, chosen, "right") - 1
-        found, tried = defaultdict(list), set()
-        for row, place in zip(rows.tolist(), chosen.tolist()):
-            own = slice(words.first[row], words.first[row + 1])
-            for number, at in self.places[int(runs[place])]:
-                template = self.templates[number]
-                start = place - int(words.first[row])
-                if not template.stop:  # neighbouring runs lead to the same alignment
-                    key = row, number, (start - at) // BAND
-                    if key in tried:
-                        continue
-                    tried.add(key)
-                matched, first, last = template.find(words.hashes[own], start, at)
-                if matched and matched >= LEAST_COVERAGE * len(template.words):
-                    begin, end = words.starts[own][first] - words.row_bytes[row], words.ends[own][last] - words.row_bytes[row]
-                    found[row].append((matched, matched / template.whole, template.license, int(begin), int(end)))
+        found, anchors = defaultdict(list), defaultdict(list)
+
+        def keep(row: int, template: Template, find: tuple[int, int, int]) -> None:
+            matched, first, last = find
+            if matched and matched >= LEAST_COVERAGE * len(template.words):
+                start = int(words.first[row])
+                begin, end = words.starts[start + first] - words.row_bytes[row], words.ends[start + last] - words.row_bytes[row]
+                found[row].append((matched, matched / template.whole, template.license, int(begin), int(end)))
+
+        def text(row: int) -> np.ndarray:
+            return words.hashes[words.first[row] : words.first[row + 1]]
+
+        for row, number, at, place in self.hits(words, RUN_WORDS):
+            template = self.templates[number]
+            keep(row, template, template.find_notice(text(row), place - at + template.start))
+        for row, number, at, place in self.hits(words, TEXT_RUN_WORDS):
+            anchors[row, number].append((at, place))
+        for (row, number), places in anchors.items():
+            template = self.templates[number]
+            for copy in occurrences(places, len(template.words)):
+                keep(row, template, template.find_text(text(row), copy))
         for row, notices in sorted(found.items()):
-            kept: list[tuple[int, int]] = []
+            kept: list[tuple[int, int]] = []  # in order, without overlaps
             for _, coverage, name, start, stop in sorted(notices, key=lambda x: (-x[0], -x[1], x[2:])):
-                if all(stop <= other_start or other_stop <= start for other_start, other_stop in kept):
-                    kept.append((start, stop))
+                after = bisect_right(kept, (start, stop))
+                if (not after or kept[after - 1][1] <= start) and (after == len(kept) or stop <= kept[after][0]):
+                    insort(kept, (start, stop))
                     yield row, name, coverage, start, stop
 
 
+def characters_before(text: bytes, places: list[int]) -> dict[int, int]:
+    """How many characters of a UTF-8 text come before each of the byte places."""
+    data = np.frombuffer(text, np.uint8)
+    counts, total, last = {}, 0, 0
+    for place in sorted(set(places)):
+        total += int(np.count_nonzero((data[last:place] & 0xC0) != 0x80))
+        counts[place], last = total, place
+    return counts
+
+
 @lru_cache(maxsize=2)
 def _index(templates: tuple[tuple[str, ...], ...]) -> TemplateIndex:
     """One index for each Python worker."""
@@ -279,8 +419,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     ``docs`` has ``doc_id, text``; other columns are ignored. Of notices that overlap, the one with
     the most matched words counts. Null and empty texts have none; repeated rows give
-    repeated notices, and an empty table none. ``templates`` are pairs of license and wording of
-    at least ``RUN_WORDS`` words; a part in braces, again of as many words, must stand in the text exactly.
+    repeated notices, and an empty table none. ``templates`` are pairs of license and wording. A part
+    in braces, of at least ``RUN_WORDS`` words, must stand in the text exactly; if it begins with a question mark,
+    only where the notice reaches it. A wording without braces needs at least ``TEXT_RUN_WORDS`` words.
     """
     templates = templates or [*TEMPLATES, *((name, text, whole_text(whole)) for name, text, whole in OPENINGS)]
 
@@ -288,9 +429,10 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         index = _index(tuple(map(tuple, templates)))
         for part in slices(batches, "text"):
             notices = []
-            for row, name, coverage, start, stop in index.scan(part["text"]):
-                text = part["text"][row].as_py().encode()
-                notices.append((row, name, coverage, len(text[:start].decode()), len(text[start:stop].decode())))
+            for row, group in groupby(index.scan(part["text"]), key=itemgetter(0)):
+                group = list(group)
+                before = characters_before(part["text"][row].as_py().encode(), [place for notice in group for place in notice[3:]])
+                notices += [(row, name, coverage, before[start], before[stop] - before[start]) for _, name, coverage, start, stop in group]
             row, name, coverage, start, length = zip(*notices) if notices else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [

@@ -377,7 +377,7 @@ def test_related_licenses_are_told_apart(text, expected):
 
 
 def test_whole_license_texts_are_named_with_their_full_span(spark):
-    plain = {name: licenses.whole_text(name).replace("{", "").replace("}", "") for name in licenses.WHOLE_TEXTS}
+    plain = {name: plain_text(name) for name in licenses.WHOLE_TEXTS}
     texts = [f"file header\n{text}\nprogram text" for text in plain.values()]
     opening = plain["MIT"][: plain["MIT"].index(", and to permit")]
     other = plain["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE\n", "GNU AFFERO GENERAL PUBLIC LICENSE\n")
@@ -390,5 +390,54 @@ def test_whole_license_texts_are_named_with_their_full_span(spark):
     assert len(texts) + 1 not in whole
 
 
+def plain_text(name: str) -> str:
+    return licenses.whole_text(name).replace("{?", "").replace("}", "")
+
+
+def test_license_texts_without_their_beginning_keep_their_name():
+    names = list(licenses.WHOLE_TEXTS)
+    cut = [plain_text(name)[len(plain_text(name)) // 20 :] for name in names]
+    found = list(licenses.TemplateIndex(licenses.TEMPLATES).scan(pa.array(cut)))
+    assert [(row, name) for row, name, *_ in found] == list(enumerate(names))
+
+
+def test_identifier_tags():
+    tags = ["MIT", "MIT-0", "Apache-2.0", "GPL-2.0-or-later", "CC-BY-NC-4.0", "LGPL-2.1"]
+    texts = pa.array([f"// SPDX-License-Identifier: {tag}\nint x;" for tag in tags])
+    found = [name for _, name, *_ in licenses.TemplateIndex(licenses.TEMPLATES).scan(texts)]
+    assert found == ["MIT", "MIT-0", "Apache-2.0", "GPL-2.0", "CC-BY-NC-4.0", "LGPL-2.1"]
+
+
+def longest_common(a: list, b: list) -> int:
+    """Length of the longest common subsequence, from the whole table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+        row = new
+    return row[-1]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_coverage_equals_the_full_alignment_with_every_template(seed):
+    """Edited license texts: the named license is the one with the most words in common, with that many words."""
+    draw = random.Random(seed)
+    names = ["0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "MIT", "MIT-0"]
+    templates = [(name, plain_text(name)) for name in names]
+    index = licenses.TemplateIndex(templates)
+    words = [licenses._hashes(text).tolist() for _, text in templates]
+    for name, text in templates:
+        edited = [f"odd{i}" if draw.random() < 0.04 else word for i, word in enumerate(text.split())]
+        place = draw.randrange(20, len(edited) - 20)  # words cut off by an insertion near an end are not looked for
+        edited[place:place] = [f"new{i}" for i in range(20)]
+        edited = " ".join(edited)
+        common = [longest_common(template, licenses._hashes(edited).tolist()) for template in words]
+        best = max(range(len(names)), key=lambda i: (common[i], common[i] / len(words[i])))
+        (found,) = index.scan(pa.array([edited]))
+        assert found[1] == names[best] == name
+        assert found[2] * len(words[best]) == pytest.approx(common[best], abs=2)  # chance matches at the ends do not count
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.dirname(tokenizer_file("x")) == os.environ["TOKENIZER_DIR"].rstrip("/")
