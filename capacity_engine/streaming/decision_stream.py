@@ -5,15 +5,15 @@ counted, scored against frozen models and voted; the decided actions are
 written under the output folder, partitioned by batch id. A replayed batch
 (after a failure, before its commit reached the checkpoint) overwrites its
 own partition, which only the stream itself writes, so the stored actions
-are exactly-once even though the batch ran twice. The action table is read as one row per (message_id, vnf_id),
-which makes the result independent of batch boundaries and of a message
-being read twice.
+are exactly-once even though the batch ran twice. A message that an earlier batch has decided, read
+again under its offset, is left out, so the stored action table holds one row per (message_id, vnf_id)
+wherever the batches' borders lie.
 
 Layout of ``out_dir``::
 
     models/                  frozen model leaves used by the stream
     actions/batch_id=N/      decided services of batch N with flags and url
-    offsets/batch_id=N/      (kafka_partition, kafka_offset) of valid messages
+    offsets/                 (kafka_partition, kafka_offset) of valid messages, by topic partition, block of offsets and batch
     summary/batch_id=N/      one row of counts per batch (side output)
     outcomes/                one row per sent action, by topic partition and block of offsets
     checkpoint/              the streaming query's checkpoint
@@ -37,7 +37,8 @@ from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES
 from capacity_engine.plans.decisions import ACTION_COLUMNS, decide_on_grid
 from capacity_engine.sources import snapshots as snap
 from capacity_engine.session import path_exists
-from capacity_engine.sources.dispatch import dispatch_stream_batch
+from capacity_engine.sources.dispatch import OFFSETS_PER_BLOCK, dispatch_stream_batch, outcomes_near
+from capacity_engine.sources.topics import message_id
 
 DEFAULT_TRIGGER_MS = 2_000
 SUMMARY_COLUMNS = ["received", "valid", "reactive_up", "predictive_up", "down"]
@@ -87,13 +88,14 @@ class DecisionBatchWriter:
         try:
             seen = Observation(f"received-{batch_id}")
             kept = Observation(f"valid-{batch_id}")
-            offsets = (
-                snap.valid_messages(batch.observe(seen, F.count(F.lit(1)).alias("received")))
-                .select("kafka_partition", "kafka_offset")
-                .distinct()
-                .observe(kept, F.count(F.lit(1)).alias("valid"))
+            offsets = self._new_offsets(batch.observe(seen, F.count(F.lit(1)).alias("received")), batch_id)
+            (
+                offsets.observe(kept, F.count(F.lit(1)).alias("valid"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("topic_partition", "offset_block", "batch_id")
+                .parquet(f"{self.out_dir}/offsets")
             )
-            offsets.write.mode("overwrite").parquet(self._part("offsets", batch_id))
             received = int(seen.get.get("received") or 0)
             valid_count = int(kept.get.get("valid") or 0)
             if received == 0:
@@ -107,10 +109,27 @@ class DecisionBatchWriter:
         finally:
             batch.unpersist()
 
+    def _new_offsets(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The offsets of valid messages that no other batch has, looking only at blocks of offsets that the batch touches."""
+        spark, keys = batch.sparkSession, ["kafka_partition", "kafka_offset"]
+        offsets = (
+            snap.valid_messages(batch)
+            .select(keys)
+            .distinct()
+            .withColumn("topic_partition", F.col("kafka_partition"))
+            .withColumn("offset_block", F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK))
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        if not path_exists(spark, f"{self.out_dir}/offsets"):
+            return offsets
+        decided = outcomes_near(spark.read.parquet(f"{self.out_dir}/offsets"), offsets)
+        return offsets.join(decided.where(F.col("batch_id") != batch_id).select(keys), keys, "left_anti")
+
     def _decide(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> dict[str, int]:
         snapshots = snap.snapshots_for_decision(batch)
         obs = Observation(f"decisions-{batch_id}")
-        decided = decide_on_grid(snapshots, self.grid(spark)).observe(
+        own = spark.read.parquet(f"{self.out_dir}/offsets").where(F.col("batch_id") == batch_id).select(message_id().alias("message_id"))
+        decided = decide_on_grid(snapshots, self.grid(spark)).join(own, "message_id", "left_semi").observe(
             obs,
             F.count_if("reactive_up").alias("reactive_up"),
             F.count_if("predictive_up").alias("predictive_up"),
@@ -160,48 +179,18 @@ def stream_actions(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "message_id string, vnf_id string, scale_type string, method string, url string"
         )
-    actions = spark.read.parquet(path)
-    latest = actions.groupBy("message_id", "vnf_id").agg(
-        F.max_by(F.struct(*ACTION_COLUMNS[2:], "reactive_up", "predictive_up", "down"), F.col("batch_id")).alias("a")
-    )
-    return latest.select("message_id", "vnf_id", "a.*")
+    return spark.read.parquet(path).select(*ACTION_COLUMNS, "reactive_up", "predictive_up", "down")
 
 
 def stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running totals of the stream: one row over every batch so far.
 
-    ``received`` sums the per-batch counts; ``valid`` counts distinct offsets;
-    the vote counts are distinct (message_id, vnf_id) pairs of the action table.
+    ``received`` counts messages as read; the other counts leave out what an earlier batch has decided.
     """
-    base = out_dir.rstrip("/")
-    zero = F.lit(0).cast("bigint")
-    parts = []
-    if path_exists(spark, f"{base}/summary"):
-        parts.append(
-            spark.read.parquet(f"{base}/summary").agg(F.sum("received").alias("received"))
-            .select("received", zero.alias("valid"), zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
-        )
-    if path_exists(spark, f"{base}/offsets"):
-        parts.append(
-            spark.read.parquet(f"{base}/offsets").select("kafka_partition", "kafka_offset").distinct()
-            .agg(F.count(F.lit(1)).alias("valid"))
-            .select(zero.alias("received"), "valid", zero.alias("reactive_up"), zero.alias("predictive_up"), zero.alias("down"))
-        )
-    actions = stream_actions(spark, base)
-    if "reactive_up" in actions.columns:
-        parts.append(
-            actions.agg(
-                F.count_if("reactive_up").alias("reactive_up"),
-                F.count_if("predictive_up").alias("predictive_up"),
-                F.count_if("down").alias("down"),
-            ).select(zero.alias("received"), zero.alias("valid"), "reactive_up", "predictive_up", "down")
-        )
-    if not parts:
-        return spark.createDataFrame([(0, 0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
+    path = f"{out_dir.rstrip('/')}/summary"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([(0,) * len(SUMMARY_COLUMNS)], ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
+    return spark.read.parquet(path).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
 
 
 def models_folder(spark: SparkSession, out_dir: str) -> str:

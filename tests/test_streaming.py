@@ -13,9 +13,9 @@ from capacity_engine.plans.common import DEFAULT_HORIZON_MINUTES, history_models
 from capacity_engine.plans.decisions import decide
 from capacity_engine.session import read_table
 from capacity_engine.sources.dispatch import dispatch_once, dispatch_stream_batch, outcomes_near
-from capacity_engine.sources.snapshots import parse_snapshot_messages
+from capacity_engine.sources.snapshots import parse_snapshot_messages, valid_messages
 from capacity_engine.sources.topics import landed_messages, read_landed_stream
-from capacity_engine.streaming.decision_stream import start_decisions, stream_actions, stream_summary
+from capacity_engine.streaming.decision_stream import DecisionBatchWriter, start_decisions, stream_actions, stream_summary
 
 
 def _stage_in_parts(spark, base, folder, parts=3):
@@ -125,3 +125,19 @@ def test_stream_batches_send_once_and_read_only_their_own_offsets(spark):
     assert [r.idempotency_key for r in near.collect()] == ['["0-900000","v"]']
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "offset_block" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
+def test_the_stored_action_table_has_one_row_per_key(spark, sf001, tmp_path):
+    """A later batch brings the same messages again, and a batch that was written but not committed runs twice."""
+    out, feed = str(tmp_path / "out"), landed_messages(read_table(spark, sf001, "snapshot_feed"))
+    fit_history_models(landed_history(spark, sf001)).write.parquet(f"{out}/models")
+    half = feed.where(F.col("kafka_offset") % 2 == 0)
+    write = DecisionBatchWriter(f"{out}/models", out)
+    for batch, batch_id in ((half, 0), (half, 0), (feed, 1), (feed, 1), (half, 2)):
+        write(batch, batch_id)
+    stored = spark.read.parquet(f"{out}/actions")
+    assert _rows(stored) == _rows(_batch_decisions(spark, sf001))
+    assert stored.where("batch_id = 0").count() > 0 and stored.where("batch_id = 1").count() > 0
+    summary = stream_summary(spark, out).first()
+    assert summary.received == feed.count() + 2 * half.count()
+    assert summary.valid == valid_messages(feed).select("kafka_partition", "kafka_offset").distinct().count()
