@@ -10,6 +10,7 @@ values get equal ones in every document, so that links between documents remain.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -193,7 +194,7 @@ class Pseudonymizer:
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """The new text and the kind, start and length of every value in the old one, in order."""
         found: dict[int, tuple[int, str, str]] = {}
-        taken: list[tuple[int, int]] = []
+        taken: list[tuple[int, int]] = []  # in order, without overlaps
         has_digit = HAS_DIGIT.search(text) is not None
         for name, pattern, replace in self.formats:
             if not {"email": "@" in text, "credential": "=" in text or ":" in text}.get(name, has_digit):
@@ -201,14 +202,15 @@ class Pseudonymizer:
             at = tried = 0
             while match := pattern.search(text, at):
                 at = match.end()
-                if any(match.start() < stop and start < match.end() for start, stop in taken):
+                before = bisect_left(taken, (match.end(),))  # spans that start before the match ends
+                if before and taken[before - 1][1] > match.start():
                     continue
                 # Another number beside the value, such as a card's expiry date, may have been taken for a part of it.
                 # Only usual groups count then: phone numbers in a row would too often pass a check by chance.
                 whole = [match] if match.start() >= tried else []
                 for own in chain(whole, filter(lambda m: IN_GROUPS.fullmatch(m[0]), chain([match], shorter_matches(match)))):
                     if (new := replace(own, lambda value, size: feistel(value, size, self.key))) is not None:
-                        taken.append(own.span())
+                        insort(taken, own.span())
                         found[own.start()] = (own.end(), name, new)
                         at = own.end()
                         break

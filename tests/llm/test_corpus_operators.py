@@ -329,6 +329,16 @@ def test_values_beside_other_numbers_are_replaced(before, value, after):
     assert text[len(before) :][: len(value)] == pseudonyms.Pseudonymizer("key").replace(value)[0]
 
 
+def test_many_values_in_one_text_are_replaced_as_each_alone():
+    """Made-up addresses and dates, in a number that would take minutes if each were compared with all others."""
+    values = [f"10.{i // 60_000}.{i // 250 % 240}.{i % 250}" if i % 3 else f"20{i % 90 + 10}-0{i % 9 + 1}-1{i % 10}" for i in range(100_000)]
+    pseudonymizer = pseudonyms.Pseudonymizer("key")
+    text, spans = pseudonymizer.replace(" and ".join(values))
+    new = text.split(" and ")
+    assert len(spans) == len(new) == len(values)
+    assert all(pseudonymizer.replace(values[i])[0] == new[i] for i in range(0, len(values), 997))
+
+
 def test_license_notices_with_places(spark, empty):
     mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200)
     texts = [
