@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from capacity_engine.functions.calendar import day_of_week, floor_div, hour_of_day
 from capacity_engine.functions.capacity import integer_ms, is_integer_text
 from capacity_engine.operators.models import usable_label
+from capacity_engine.session import gather_equal
 
 HISTORY_COLUMNS = ("vdu", "vnfcs", "cpu", "memory", "metric", "timestamp")
 
@@ -25,10 +26,10 @@ def history_quality_report(load_history: DataFrame) -> DataFrame:
     """Per component as stored: rows, bad times, nulls, out-of-range CPU, repeats and time span.
 
     Repeats are counted as rows minus distinct rows; the distinct rows come
-    from one aggregation on all columns, partially combined before the shuffle.
+    from one aggregation on all columns, equal rows gathered first.
     """
     ms = integer_ms(F.col("timestamp"))
-    per_row = load_history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = gather_equal(load_history, *HISTORY_COLUMNS).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return per_row.groupBy(F.col("vdu").alias("vdu_id")).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.sum(F.when(~is_integer_text(F.col("timestamp")), F.col("copies")).otherwise(0)).cast("bigint").alias("bad_time"),
@@ -65,7 +66,7 @@ def split_history(load_history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, nulls equal to nulls, text compared exactly."""
-    return df.distinct()
+    return gather_equal(df, *df.columns).distinct()
 
 
 def model_coverage_gaps(instances: DataFrame, load_history: DataFrame) -> DataFrame:

@@ -67,3 +67,18 @@ def test_late_snapshots_lag(spark, sf01):
     for r in rows:
         assert r.publish_ms - r.ts_ms > 3_600_000
         assert r.lag == (r.publish_ms - r.ts_ms) // 60_000
+
+
+def test_equal_rows_are_gathered_before_they_are_grouped(spark):
+    # Made-up readings: each comes twice, in different splits, some without a number.
+    once = spark.range(0, 4000, 1, 4).select(
+        F.concat(F.lit("vdu-"), F.col("id") % 7).alias("vdu"),
+        F.when(F.col("id") % 5 > 0, F.col("id") / 8).alias("cpu"),
+        F.col("id").cast("string").alias("timestamp"),
+    )
+    found = q.dedupe_rows(once.union(once))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # nothing is grouped where the rows are read
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000 / 4  # a quarter of one split at most
+    assert found.exceptAll(once).isEmpty()
