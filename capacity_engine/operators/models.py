@@ -179,6 +179,12 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
     )
 
 
+def model_partitions(df: DataFrame) -> int:
+    """Partitions for work on models: four per core, at least the session's shuffle partitions."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def fit_models(cells: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, partitions: int | None = None) -> DataFrame:
     """Fit one tree per (vdu_id, target) from its cells; one output row per leaf.
 
@@ -187,13 +193,8 @@ def fit_models(cells: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, partitions:
     run in parallel and a few large series do not share one task; adaptive
     execution would otherwise pack the small cell table into a single task.
     """
-    spark = cells.sparkSession
-    n = partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        4 * spark.sparkContext.defaultParallelism,
-    )
     return (
-        cells.repartition(n, "vdu_id", "target")
+        cells.repartition(partitions or model_partitions(cells), "vdu_id", "target")
         .groupBy("vdu_id", "target")
         .applyInPandas(group_fitter(max_depth), schema=MODEL_LEAVES)
     )
@@ -242,8 +243,13 @@ def scoring_grid(models: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     rotates its week index by the same amount, so the horizon is applied once
     here instead of once per snapshot row, and scoring becomes a single
     equi-join on (vdu_id, w).
+
+    A component's leaves are brought together while they are few, so that its
+    cells meet in the task that expands them and a task holds the cells of its
+    own components only.
     """
-    grid = leaf_grid(models).select(
+    together = models.repartition(model_partitions(models), "vdu_id")
+    grid = leaf_grid(together).select(
         "vdu_id", "target", week_index_of("dow", "minute").alias("w"), "prediction"
     )
     shift = int(horizon_minutes) % MINUTES_PER_WEEK

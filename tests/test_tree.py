@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from capacity_engine.operators.models import fit_history_models, history_cell_stats, leaf_grid
+from capacity_engine.operators.models import fit_history_models, history_cell_stats, leaf_grid, scoring_grid
 from capacity_engine.operators.tree import fit_leaves
+from capacity_engine.schemas import MODEL_LEAVES
 
 
 def brute_force_leaves(rows, max_depth=10):
@@ -160,3 +161,13 @@ def test_a_reading_that_is_no_number_leaves_other_labels_and_models_alone(spark)
     plain = {(r.vdu_id, r.target): r.prediction for r in fit_history_models(spark.createDataFrame(good, schema)).collect()}
     mixed = {(r.vdu_id, r.target): r.prediction for r in fit_history_models(spark.createDataFrame(good + bad, schema)).collect()}
     assert mixed == plain
+
+
+def test_grid_brings_leaves_together_before_expanding_them(spark):
+    # Made-up models: one leaf for each target, over the whole week.
+    leaves = [(f"vdu-{i}", t, 1, 7, 0, 1439, float(i + k), 1) for i in range(3) for k, t in enumerate(("cpu", "memory", "vnfcs"))]
+    grid = scoring_grid(spark.createDataFrame(leaves, MODEL_LEAVES))
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Generate") < plan.index("Exchange")  # leaves move, cells don't
+    found = grid.groupBy("vdu_id", "predicted_cpu", "predicted_memory", "predicted_vnfcs").count().collect()
+    assert sorted(map(tuple, found)) == [(f"vdu-{i}", i, i + 1, i + 2, 10_080) for i in range(3)]
