@@ -1,8 +1,8 @@
 """Training examples, per-cell reduction, grouped tree fits and weekly grids.
 
 Training never loops over components on the driver. History of any size is
-reduced by Spark to at most 10,080 cells per (component, target) with a
-map-side combined aggregation; the cells of each series then go to one
+reduced by Spark to at most 10,080 cells per (component, target) with one
+aggregation spread over all cells; the cells of each series then go to one
 ``applyInPandas`` group, whose size is bounded by the grid and not by the
 data, so a component holding a third of all rows costs no more memory than
 any other.
@@ -25,6 +25,7 @@ from capacity_engine.functions.calendar import (
 from capacity_engine.functions.capacity import integer_ms
 from capacity_engine.operators.tree import DEFAULT_MAX_DEPTH, UNITS_PER_HIGH, group_fitter
 from capacity_engine.schemas import MODEL_LEAVES, TARGETS
+from capacity_engine.session import work_partitions
 
 # Label column of each target. Passing a different mapping, for example one
 # that swaps cpu and memory, changes which column each tree learns.
@@ -127,8 +128,10 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
     out of its own target only.
 
     One aggregation computes every target at once over the week index, so the
-    input is scanned and shuffled once and partial aggregation bounds the
-    shuffle by the number of cells, not rows.
+    input is scanned and shuffled once. A cell comes back once a week: history
+    in the order in which it landed has few rows of a cell in one split, and
+    combining them there would hold nearly a split's worth of cells, each wider
+    than a row. So a cell's rows are brought together first.
     """
     targets = targets or DEFAULT_TARGETS
     base = history.where(F.col("vdu_id").isNotNull() & F.col("ts_ms").isNotNull()).select(
@@ -146,7 +149,7 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
             F.max(c).alias(f"max_{t}"),
             *[total.alias(f"{name}_{t}") for name, total in label_sums(c).items()],
         ]
-    cells = base.groupBy("vdu_id", "w").agg(*aggs)
+    cells = base.repartition(work_partitions(base), "vdu_id", "w").groupBy("vdu_id", "w").agg(*aggs)
     stack = F.explode(
         F.array(
             *[
@@ -179,12 +182,6 @@ def history_cell_stats(history: DataFrame, targets: dict[str, str] | None = None
     )
 
 
-def model_partitions(df: DataFrame) -> int:
-    """Partitions for work on models: four per core, at least the session's shuffle partitions."""
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-
-
 def fit_models(cells: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, partitions: int | None = None) -> DataFrame:
     """Fit one tree per (vdu_id, target) from its cells; one output row per leaf.
 
@@ -194,7 +191,7 @@ def fit_models(cells: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, partitions:
     execution would otherwise pack the small cell table into a single task.
     """
     return (
-        cells.repartition(partitions or model_partitions(cells), "vdu_id", "target")
+        cells.repartition(partitions or work_partitions(cells), "vdu_id", "target")
         .groupBy("vdu_id", "target")
         .applyInPandas(group_fitter(max_depth), schema=MODEL_LEAVES)
     )
@@ -248,7 +245,7 @@ def scoring_grid(models: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     cells meet in the task that expands them and a task holds the cells of its
     own components only.
     """
-    together = models.repartition(model_partitions(models), "vdu_id")
+    together = models.repartition(work_partitions(models), "vdu_id")
     grid = leaf_grid(together).select(
         "vdu_id", "target", week_index_of("dow", "minute").alias("w"), "prediction"
     )

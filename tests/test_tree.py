@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from capacity_engine.operators.models import fit_history_models, history_cell_stats, leaf_grid, scoring_grid
 from capacity_engine.operators.tree import fit_leaves
@@ -171,3 +172,17 @@ def test_grid_brings_leaves_together_before_expanding_them(spark):
     assert plan.count("Exchange") == 1 and plan.rindex("Generate") < plan.index("Exchange")  # leaves move, cells don't
     found = grid.groupBy("vdu_id", "predicted_cpu", "predicted_memory", "predicted_vnfcs").count().collect()
     assert sorted(map(tuple, found)) == [(f"vdu-{i}", i, i + 1, i + 2, 10_080) for i in range(3)]
+
+
+def test_rows_of_a_cell_are_brought_together_before_they_are_combined(spark):
+    # Made-up readings: 40 components over two weeks, each minute's readings next to each other.
+    minute, first = 60_000, 1_788_652_800_000
+    history = spark.range(0, 40 * 200, 1, 4).select(
+        F.concat(F.lit("vdu-"), F.col("id") % 40).alias("vdu_id"),
+        (F.lit(first) + F.floor(F.col("id") / 40) % 100 * minute + F.floor(F.col("id") / 4000) * 7 * 1440 * minute).alias("ts_ms"),
+        *[(F.col("id") % 8).cast("double").alias(t) for t in ("vnfcs", "cpu", "memory")],
+    )
+    cells = history_cell_stats(history)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")  # rows move, then combine
+    assert {tuple(r) for r in cells.groupBy("target", "n").count().collect()} == {(t, 2, 4000) for t in ("vnfcs", "cpu", "memory")}
