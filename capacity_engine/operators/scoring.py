@@ -10,10 +10,13 @@ join keys also keeps a hot component from landing on a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capacity_engine.functions.calendar import MINUTES_PER_WEEK, week_index
+from capacity_engine.session import work_partitions
 
 # Largest grid, in rows, that is shipped whole to every executor: 10,080 rows
 # per component, about 40 bytes each, so about 50 components or 20 MB. Larger
@@ -26,14 +29,17 @@ def grid_for_join(
     grid: DataFrame,
     modelled_components: int | None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_GRID_ROWS,
+    keys: Sequence[str] = ("vdu_id", "w"),
 ) -> DataFrame:
     """Broadcast the grid when its row bound is known and small, else rule a broadcast out.
 
     The grid is expanded from a small table of leaves, whose size would mislead the planner.
+    A grid that is not broadcast is partitioned by ``keys``, the columns it is joined on, into a set number of parts;
+    the rows to score follow it, so a task sorts one part of both sides however large they are.
     """
     if modelled_components is not None and modelled_components * MINUTES_PER_WEEK <= max_broadcast_rows:
         return F.broadcast(grid)
-    return grid.hint("merge")
+    return grid.repartition(work_partitions(grid), *keys).hint("merge")
 
 
 def score_rows(rows: DataFrame, grid: DataFrame, ts_col: str = "ts_ms") -> DataFrame:

@@ -131,13 +131,14 @@ def forecast_backtest(
     train = history.where(F.col("ts_ms") < split_ms)
     test = history.where((F.col("ts_ms") >= split_ms) & (F.col("ts_ms") < end_ms))
     models = history_models(train)
-    grid = grid_for_join(mdl.leaf_grid(models.leaves), models.components * len(mdl.DEFAULT_TARGETS))
+    cell = ["vdu_id", "target", "dow", "minute"]
+    grid = grid_for_join(mdl.leaf_grid(models.leaves), models.components * len(mdl.DEFAULT_TARGETS), keys=cell)
     # The training mean follows from the leaves: each holds its rows' mean.
     means = models.leaves.groupBy("vdu_id", "target").agg(
         (F.sum(F.col("prediction") * F.col("rows")) / F.sum("rows")).alias("train_mean")
     )
     ex = mdl.training_examples(test)
-    scored = ex.join(grid, ["vdu_id", "target", "dow", "minute"], "inner").join(
+    scored = ex.join(grid, cell, "inner").join(
         means, ["vdu_id", "target"], "inner"
     )
     err = F.col("prediction") - F.col("label")

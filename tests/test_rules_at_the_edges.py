@@ -45,6 +45,17 @@ def test_a_large_grid_is_not_broadcast(spark):
     assert results[0] == results[1]
 
 
+def test_rows_are_scored_in_as_many_parts_as_the_grid_has(spark):
+    # Made-up grid and snapshots: the same 2,000 cells on both sides.
+    cells = spark.range(2000).select(F.concat(F.lit("vdu-"), F.col("id") % 7).alias("vdu_id"), F.col("id").cast("int").alias("w"))
+    grid = cells.select("*", *(F.col("w").cast("double").alias(f"predicted_{c}") for c in ("cpu", "memory", "vnfcs")))
+    rows = cells.select("vdu_id", (F.lit(3 * 86_400_000) + F.col("w") * 60_000).alias("ts_ms"))
+    scored = scoring.score_rows(rows, scoring.grid_for_join(grid, 50_000))
+    sizes = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 2000 / 4
+    assert scored.where(F.col("predicted_cpu") == week_index("ts_ms")).count() == 2000
+
+
 def test_a_stream_goes_on_in_its_folder(spark, sf001, tmp_path):
     """The landed topic grows between two calls; the second returns the whole result, nothing repeated."""
     tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
