@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capacity_engine.session import work_partitions
+
 DEFAULT_COUNT_KEYS = ("message_id", "vnf_id", "vdu_id")
 
 
@@ -58,8 +60,9 @@ def flatten_topology(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
     )
     if dedupe:
         # Partitioning by message lets the per-component counts, windows and
-        # per-service votes that follow reuse this one shuffle.
-        rows = rows.repartition("message_id").dropDuplicates(["message_id", "vnf_pos", "vdu_pos", "vnfc_pos"])
+        # per-service votes that follow reuse this one shuffle. All of them sort
+        # their rows, so the number of parts is set and not left to their packed size.
+        rows = rows.repartition(work_partitions(rows), "message_id").dropDuplicates(["message_id", "vnf_pos", "vdu_pos", "vnfc_pos"])
     return rows.select(
         "message_id",
         "ts_ms",

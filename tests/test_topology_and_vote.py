@@ -110,3 +110,17 @@ def test_counting_by_component_only_spans_the_whole_batch(snapshots):
     flat = topo.flatten_topology(snapshots)
     per_component = {r.vdu_id: r.vnfc_count for r in topo.instance_counts(flat, by=("vdu_id",)).collect()}
     assert per_component == {"a": 3 + 2 + 3, "b": 1}
+
+
+def test_instances_of_many_snapshots_stay_spread_over_tasks(spark):
+    # Made-up snapshots of one service, each landed twice.
+    snapshots = spark.range(0, 2000, 1, 2).selectExpr(
+        "concat('m-', id) message_id", "id ts_ms",
+        """array(named_struct('id', 's', 'flavor', 'f', 'flavors', array('f'),
+             'vdus', array(named_struct('id', 'v', 'vnfcs', array(named_struct('id', 'i', 'cpu', 1D, 'memory', 2D)))),
+             '_links', named_struct('scale_up', named_struct('href', 'u'), 'scale_down', named_struct('href', 'd'),
+                                    'scale_to_flavor', named_struct('href', 't')))) vnfs""",
+    )
+    counted = topo.with_instance_count(topo.flatten_topology(snapshots.union(snapshots)))
+    sizes = [r["count"] for r in counted.where("vnfc_count = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 2000 / 4
