@@ -34,6 +34,7 @@ from capacity_engine.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 CACHED_WORDS = 600_000
+WORDS_AT_ONCE = 2048  # the tokenizer's answer takes a hundred times the memory of the ids in it
 CLOSING_MARK = r"(\pL)([.,;:!?](?: |$))"
 PRICE_ROUNDS = 200
 PRICE_STEP = 0.3
@@ -55,7 +56,7 @@ class WordEncoder:
         whole, word, mark = self._recall(["Word,", "word", ","])
         self.has_parts = whole == word + mark
         if self.has_parts:
-            self.unsplit = _without_patterns(tokenizer)
+            self.unsplit = _without_patterns(self.tokenizer, tokenizer)
 
     def _recall(self, words: list[str]) -> list[bytes]:
         """The ids of different words; those that did not occur for long are forgotten."""
@@ -69,8 +70,10 @@ class WordEncoder:
                 new.append(word)
         letters = {word for word in new if word.isascii() and word.isalpha()}
         for tokenizer, own in ((self.unsplit, list(letters)), (self.tokenizer, [word for word in new if word not in letters])):
-            for word, encoding in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
-                self.words[word] = array("I", encoding.ids).tobytes()
+            for start in range(0, len(own), WORDS_AT_ONCE):
+                some = own[start : start + WORDS_AT_ONCE]
+                for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    self.words[word] = array("I", encoding.ids).tobytes()
         return list(map(self.words.__getitem__, words))
 
     def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
@@ -92,14 +95,20 @@ class WordEncoder:
             yield found[start:stop].tobytes()
 
 
-def _without_patterns(tokenizer: str) -> Tokenizer:
-    """The tokenizer without normalizing and splitting, for words of ASCII letters in lower case, which need neither."""
-    parts = json.loads(tokenizer)
-    parts["normalizer"] = None
+def _without_patterns(tokenizer: Tokenizer, description: str) -> Tokenizer:
+    """The tokenizer without normalizing and splitting, for words of ASCII letters in lower case, which need neither.
+
+    Both share one vocabulary in memory.
+    """
+    parts = json.loads(description)
     steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
     if steps:
         parts["pre_tokenizer"]["pretokenizers"] = [step for step in steps if step["type"] != "Split"]
-    return Tokenizer.from_str(json.dumps(parts))
+    parts |= {"normalizer": None, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    unsplit = Tokenizer.from_str(json.dumps(parts))
+    unsplit.model = tokenizer.model
+    unsplit.add_tokens([token for _, token in sorted(tokenizer.get_added_tokens_decoder().items())])
+    return unsplit
 
 
 @lru_cache(maxsize=1)
@@ -245,15 +254,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         histogram[row["length"]] = row["n"]
     length, first, sequence, each, offset = _places(plan_sequences(histogram))
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         starts = (length << 44) + first
         for batch in batches:
-            own, number = (batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "_number"))
+            own, number = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch)
             run = np.searchsorted(starts, (own << 44) + number, "right") - 1
             since = number - first[run]
             found = [sequence[run] + since // each[run], offset[run] + since % each[run] * own]
-            names = [c for c in batch.schema.names if c != "_number"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *map(pa.array, found)], [*names, "sequence_id", "offset"])
+            yield pa.StructArray.from_arrays([*map(pa.array, found)], ["sequence_id", "offset"])
 
     # Pieces of one length are numbered in cells, each of which starts where the one before it ends.
     earlier = Window.partitionBy("length").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -266,5 +274,6 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         .join(starts, ["length", "_cell"])
         .select(*pieces.columns, (F.col("_start") + F.col("_in_cell")).alias("_number"))
     )
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(placed, f"{schema}, sequence_id long, offset long")
+    place = F.arrow_udf(placed, "sequence_id long, offset long")  # only lengths and numbers go to Python, not the tokens
+    found = numbered.select("*", place("length", "_number").alias("_place"))
+    return found.select(*(F.col(f"`{c}`") for c in pieces.columns), "_place.sequence_id", "_place.offset")

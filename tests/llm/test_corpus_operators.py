@@ -29,6 +29,7 @@ from capacity_engine.llm import (
 )
 from capacity_engine.llm.components import connected_components
 from capacity_engine.llm.queries import tokenizer_file
+from capacity_engine.session import BATCH_BYTES, materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, kept string, _extra int"
 
@@ -449,5 +450,29 @@ def test_coverage_equals_the_full_alignment_with_every_template(seed):
         assert found[2] * len(words[best]) == pytest.approx(common[best], abs=2)  # chance matches at the ends do not count
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([batch.num_rows])], ["bytes", "rows"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("text"))
+    found = materialize(texts.mapInArrow(sizes, "bytes long, rows long")).collect()
+    assert sum(row["rows"] for row in found) == 40
+    assert max(row["bytes"] for row in found) <= BATCH_BYTES + (2 << 20)
+    assert spark.conf.get(setting) == before
+
+
+def test_packing_keeps_tokens_out_of_python(spark, capsys):
+    pieces = spark.createDataFrame([(1, 3, b"abc"), (2, 5, b"defgh")], "doc_id long, length long, token_ids binary")
+    packed = packing.pack(pieces, capacity=8)
+    assert sorted((row["length"], bytes(row["token_ids"])) for row in packed.collect()) == [(3, b"abc"), (5, b"defgh")]
+    packed.explain()
+    plan = capsys.readouterr().out
+    sent = re.findall(r"ArrowEvalPython \[(placed\(.*?\))", plan)
+    assert sent and not any("token_ids" in columns for columns in sent) and "MapInArrow" not in plan
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.dirname(tokenizer_file("x")) == os.environ["TOKENIZER_DIR"].rstrip("/")
